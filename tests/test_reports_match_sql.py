@@ -1,16 +1,15 @@
-"""Each report equals its DuckDB specification on the shipped tables."""
+"""Each query equals its DuckDB specification on the shipped tables."""
 
 import pytest
 
 from citypulse.operators import sql
-from citypulse.plans import reports
+from citypulse.plans import operations, reports
 from tests.helpers import assert_same_rows
 
 ORDERED = {
     "device_overview": ["total_events"],
     "device_summary": ["total_readings"],
     "stale_devices": ["last_seen"],
-    "district_stats": None,
     "top_districts": ["district", "avg_metric"],
     "hourly_volume": ["hour_bucket", "event_count"],
     "bucket_average": ["bucket_15m"],
@@ -27,9 +26,16 @@ ORDERED = {
 }
 
 
+def plan(name):
+    for module in (reports, operations):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
 @pytest.mark.parametrize("name", sql.available())
 @pytest.mark.parametrize("scale", ["small_root", "odd_root"])
-def test_report_matches_sql(spark, request, name, scale):
+def test_query_matches_sql(spark, request, name, scale):
     root = request.getfixturevalue(scale)
-    df = getattr(reports, name)(spark, root)
+    df = plan(name)(spark, root)
     assert_same_rows(df, root, sql.load(name), ORDERED.get(name))
