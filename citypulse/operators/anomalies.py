@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.numeric import round_half_away
+from citypulse.functions.sequence import positions
 from citypulse.functions.timecols import instant, since
 
 
@@ -120,20 +121,8 @@ def preceding_mean(
     """
     if block <= n:
         raise ValueError("block must be larger than n")
-    chunk = F.date_trunc("hour", F.col(time_col))
-    rows = df.withColumn("_chunk", chunk)
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(time_col, value_col)
-    rows = rows.withColumn("_pos", F.row_number().over(in_chunk) - 1)
-
-    counts = df.groupBy(*keys, chunk.alias("_chunk")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base")
-    )
-    ranked = rows.join(offsets, [*keys, "_chunk"]).withColumn(
-        "_g", F.col("_base") + F.col("_pos")
+    ranked = positions(
+        df, keys, F.date_trunc("hour", F.col(time_col)), [time_col, value_col], out="_g"
     )
 
     blk = F.floor(F.col("_g") / F.lit(block))
@@ -148,7 +137,7 @@ def preceding_mean(
         members.unionByName(context)
         .withColumn(out_col, F.avg(value_col).over(frame))
         .filter(F.col("_member"))
-        .drop("_chunk", "_pos", "_base", "_g", "_blk", "_member")
+        .drop("_g", "_blk", "_member")
     )
 
 

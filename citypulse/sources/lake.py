@@ -51,14 +51,16 @@ def saved_query(df: DataFrame, name: str) -> DataFrame:
 def write_processed(readings: DataFrame, path: str, mode: str = "append") -> None:
     """Write readings as Snappy Parquet partitioned by event year/month/day.
 
-    Rows are clustered by partition before writing so each task writes few
-    files; a hash of the device splits very large days over several tasks.
+    Rows are clustered by partition before writing with a REBALANCE hint: AQE
+    coalesces small days into few tasks and splits a large day into tasks of
+    the advisory size, so each task writes few files of a sensible size even
+    when one day or one device dominates.
     """
     spark = readings.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     (
         readings.select(*[f.name for f in READINGS.fields])
-        .repartition(*PARTITION_COLUMNS, F.pmod(F.xxhash64("device_id"), F.lit(16)))
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode(mode)
         .option("compression", "snappy")
         .partitionBy(*PARTITION_COLUMNS)
@@ -148,3 +150,77 @@ def lake_audit(
         ).alias("c")
     ).select("c.check", "c.value")
     return long.withColumn("ok", F.col("value") > 0)
+
+
+def run_table(path: str, db: str = "telemetry") -> str:
+    """A catalog name for the processed table of one run, derived from its folder."""
+    import hashlib
+
+    return f"{db}.processed_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+
+
+def register_processed(spark: SparkSession, table: str, path: str) -> None:
+    """Declare ``table`` over the processed folder (once) and register new partitions."""
+    db = table.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(READINGS)}) "
+        f"USING parquet PARTITIONED BY (year, month, day) LOCATION '{path}'"
+    )
+    spark.catalog.recoverPartitions(table)
+
+
+def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
+    """The raw zone as lines: object_key, line, year, month, day.
+
+    Reads every text file under ``year=/month=/day=`` folders of ``path`` with
+    partition discovery (no catalog registration needed); a filter on the
+    partition columns prunes folders. ``object_key`` is the file's path.
+    """
+    from citypulse.schemas import RAW_LINES
+
+    partitions = ", ".join(f"{c} string" for c in PARTITION_COLUMNS)
+    df = (
+        spark.read.schema(f"value string, {partitions}")
+        .option("basePath", path)
+        .text(path)
+    )
+    return df.select(
+        F.input_file_name().alias("object_key"), F.col("value").alias("line"), *PARTITION_COLUMNS
+    ).select(*[f.name for f in RAW_LINES.fields])
+
+
+def publish(envelopes: DataFrame, path: str) -> None:
+    """Append stream records to the event stream folder, clustered by partition key."""
+    envelopes.sortWithinPartitions("partition_key", "sequence_number").write.mode("append").parquet(path)
+
+
+def bulk_load(lines: DataFrame, raw_root: str, key_prefix: str, max_lines: int = 50) -> DataFrame:
+    """Write JSON lines into the raw zone in files of at most ``max_lines`` lines.
+
+    ``lines`` holds request_id, line, year, month, day. Files go under
+    ``raw_root/year=/month=/day=``. Returns the load manifest: each request with
+    the object key its line went to, matched back by line text (identical lines
+    are interchangeable, so any pairing among them is exact).
+    """
+    spark = lines.sparkSession
+    staged = materialize(lines, "bulk-lines")
+    (
+        staged.select("line", *PARTITION_COLUMNS)
+        .write.mode("append")
+        .option("maxRecordsPerFile", max_lines)
+        .partitionBy(*PARTITION_COLUMNS)
+        .text(raw_root)
+    )
+    written = read_raw_zone(spark, raw_root)
+    rel = F.regexp_extract("object_key", r"(year=[^/]+/month=[^/]+/day=[^/]+/[^/]+)$", 1)
+    written = written.select(F.concat(F.lit(key_prefix.rstrip("/") + "/"), rel).alias("object_key"), "line")
+    from pyspark.sql import Window
+
+    by_line = Window.partitionBy("line").orderBy("object_key")
+    by_line_req = Window.partitionBy("line").orderBy("request_id")
+    left = staged.withColumn("_k", F.row_number().over(by_line_req))
+    right = written.withColumn("_k", F.row_number().over(by_line))
+    return left.join(right, ["line", "_k"]).select(
+        "request_id", "object_key", "line", *PARTITION_COLUMNS
+    )

@@ -17,6 +17,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text: parsing dominates, so they are worth
+# spreading over all cores even when they arrive as one small file.
+TEXT_TABLES = {"telemetry_raw", "telemetry_requests", "stream_records", "job_events"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for a small input that arrives in fewer splits than cores.
+
+    Large inputs already come in many splits and are returned unchanged, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the telemetry tables under ``root``, with its declared schema."""
     use_utc(spark)
@@ -24,7 +41,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
