@@ -65,6 +65,11 @@ def utc_day(as_of: datetime | str) -> date:
     return instant(as_of).date()
 
 
+def period_window(ts: Column | str, seconds: int) -> Column:
+    """The epoch-aligned tumbling window of ``seconds`` holding ``ts``, named ``window``."""
+    return F.window(ts, f"{int(seconds)} seconds").alias("window")
+
+
 def period_start(ts: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned period of ``seconds`` holding ``ts``."""
     return F.window(ts, f"{int(seconds)} seconds").start

@@ -14,15 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.numeric import approx_rank, nearest_rank
-from citypulse.functions.timecols import period_start
+from citypulse.functions.timecols import period_window
+
+
+# Periods are grouped on the window struct itself (streaming append mode needs the
+# watermarked window in the key) and its start is projected afterwards.
+def _start():
+    return F.col("window.start").alias("period_start")
 
 
 def metric_sum(metrics: DataFrame, period: int = 300) -> DataFrame:
     """Sum of each metric per source and period over its non-null values."""
     return (
         metrics.filter(F.col("value").isNotNull())
-        .groupBy(period_start("ts", period).alias("period_start"), "source", "metric")
+        .groupBy(period_window("ts", period), "source", "metric")
         .agg(F.sum("value").alias("value"))
+        .select(_start(), "source", "metric", "value")
     )
 
 
@@ -35,8 +42,9 @@ def metric_percentile(metrics: DataFrame, period: int = 300, p: float = 0.99) ->
     """
     return (
         metrics.filter(F.col("value").isNotNull())
-        .groupBy(period_start("ts", period).alias("period_start"), "source", "metric")
+        .groupBy(period_window("ts", period), "source", "metric")
         .agg(nearest_rank("value", p).alias("value"))
+        .select(_start(), "source", "metric", "value")
     )
 
 
@@ -46,8 +54,9 @@ def metric_percentile_approx(
     """Approximate percentile from fixed-size quantile sketches, with exact counts."""
     return (
         metrics.filter(F.col("value").isNotNull())
-        .groupBy(period_start("ts", period).alias("period_start"), "source", "metric")
+        .groupBy(period_window("ts", period), "source", "metric")
         .agg(F.count(F.lit(1)).alias("samples"), approx_rank("value", p, accuracy).alias("value"))
+        .select(_start(), "source", "metric", "samples", "value")
     )
 
 
@@ -129,8 +138,10 @@ def dashboard_series(metrics: DataFrame, charts: tuple[Chart, ...] = DASHBOARD)
 
 def log_error_counts(logs: DataFrame, period: int = 300) -> DataFrame:
     """Lines containing ``ERROR`` (case-sensitive) per function and period; 0 when none."""
-    return logs.groupBy(period_start("ts", period).alias("period_start"), "source").agg(
-        F.count_if(F.col("message").contains("ERROR")).alias("value")
+    return (
+        logs.groupBy(period_window("ts", period), "source")
+        .agg(F.count_if(F.col("message").contains("ERROR")).alias("value"))
+        .select(_start(), "source", "value")
     )
 
 
@@ -140,8 +151,9 @@ def log_phrase_counts(
     """Processor log lines containing ``phrase`` per period: batches, not records."""
     return (
         logs.filter(F.col("source") == "processor")
-        .groupBy(period_start("ts", period).alias("period_start"))
+        .groupBy(period_window("ts", period))
         .agg(F.count_if(F.col("message").contains(phrase)).alias("value"))
+        .select(_start(), "value")
     )
 
 
@@ -157,9 +169,10 @@ def records_written_total(logs: DataFrame, period: int = 300) -> DataFrame:
         logs.filter(F.col("source") == "processor")
         .withColumn("_reports", found != "")
         .withColumn("_n", n)
-        .groupBy(period_start("ts", period).alias("period_start"))
+        .groupBy(period_window("ts", period))
         .agg(
             F.count_if("_reports").alias("batches"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("records"),
         )
+        .select(_start(), "batches", "records")
     )

@@ -138,3 +138,38 @@ def batch_landing_report(spark: SparkSession, root: str) -> DataFrame:
         "log_line",
         F.format_string("[processor] %d records written to raw/telemetry/", "records_written"),
     )
+
+
+def rebuild_event_partitions(lines: DataFrame, processed_path: str) -> dict[str, int]:
+    """Full refine that replaces every event-date partition the new output touches.
+
+    Partitions the raw input does not reach keep all their rows. The write uses
+    dynamic partition overwrite: new files are staged and each touched partition
+    is swapped in at job commit, so readers never see a half-written partition
+    and a rerun yields the same table.
+    """
+    counts = refine.QualityCounts()
+    lake.write_processed(refine.refine(lines, counts), processed_path, mode="overwrite", dynamic=True)
+    report = counts.report()
+    log.info("rebuild: %s", report)
+    return report
+
+
+def requests_to_raw(spark: SparkSession, root: str) -> DataFrame:
+    """End to end ingest: reply, publish to the event stream, consume and land raw lines.
+
+    Receipt time is every clock: it stamps missing timestamps, becomes the
+    stream arrival time, stamps ``processed_at`` and picks the arrival folder.
+    """
+    from citypulse.streaming import ingest as stream_ingest
+    from citypulse.streaming.runner import read_stream
+
+    base = workspace(spark, "requests-to-raw")
+    replies = lake.materialize(ingest.reply(read_table(spark, root, "telemetry_requests")), "r2r-replies")
+    lake.publish(ingest.envelopes(replies), f"{base}/stream")
+    records = read_stream(spark, f"{base}/stream", "stream_records")
+    stream_ingest.land_raw(records, f"{base}/raw/telemetry", f"{base}/landing-log", f"{base}/checkpoints")
+    landed = stream_ingest.landing_log(spark, f"{base}/landing-log").filter(F.col("reject_reason").isNull())
+    return landed.select(
+        F.col("sequence_number").alias("request_id"), "partition_key", "line", "year", "month", "day"
+    )

@@ -48,7 +48,9 @@ def saved_query(df: DataFrame, name: str) -> DataFrame:
     return result
 
 
-def write_processed(readings: DataFrame, path: str, mode: str = "append") -> None:
+def write_processed(
+    readings: DataFrame, path: str, mode: str = "append", dynamic: bool = False
+) -> None:
     """Write readings as Snappy Parquet partitioned by event year/month/day.
 
     Rows are clustered by partition before writing with a REBALANCE hint: AQE
@@ -62,6 +64,7 @@ def write_processed(readings: DataFrame, path: str, mode: str = "append") -> Non
         readings.select(*[f.name for f in READINGS.fields])
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .option("compression", "snappy")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
