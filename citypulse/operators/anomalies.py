@@ -125,19 +125,18 @@ def preceding_mean(
         df, keys, F.date_trunc("hour", F.col(time_col)), [time_col, value_col], out="_g"
     )
 
-    blk = F.floor(F.col("_g") / F.lit(block))
-    members = ranked.withColumn("_blk", blk).withColumn("_member", F.lit(True))
-    context = (
-        ranked.filter(F.pmod(F.col("_g"), F.lit(block)) >= block - n)
-        .withColumn("_blk", blk + 1)
-        .withColumn("_member", F.lit(False))
+    # Each row is a member of its own block; the last n rows of a block are also
+    # copied into the next block as context (one generator, no second branch).
+    tail = F.pmod(F.col("_g"), F.lit(block)) >= block - n
+    copies = F.when(tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    spread = ranked.withColumn("_copy", F.explode(copies)).withColumn(
+        "_blk", F.floor(F.col("_g") / F.lit(block)) + F.col("_copy")
     )
     frame = Window.partitionBy(*keys, "_blk").orderBy("_g").rowsBetween(-n, -1)
     return (
-        members.unionByName(context)
-        .withColumn(out_col, F.avg(value_col).over(frame))
-        .filter(F.col("_member"))
-        .drop("_g", "_blk", "_member")
+        spread.withColumn(out_col, F.avg(value_col).over(frame))
+        .filter(F.col("_copy") == 0)
+        .drop("_g", "_blk", "_copy")
     )
 
 
