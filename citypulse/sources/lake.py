@@ -203,9 +203,13 @@ def bulk_load(lines: DataFrame, raw_root: str, key_prefix: str, max_lines: int =
 
     ``lines`` holds request_id, line, year, month, day. Files go under
     ``raw_root/year=/month=/day=``. Returns the load manifest: each request with
-    the object key its line went to, matched back by line text (identical lines
-    are interchangeable, so any pairing among them is exact).
+    the object key its line went to. Lines are matched back to files by text and
+    occurrence number; identical lines are interchangeable, so any pairing among
+    them is exact. Occurrence numbers come from ``positions`` over hashed chunks,
+    so a flood of identical bodies is still spread over many tasks.
     """
+    from citypulse.functions.sequence import positions
+
     spark = lines.sparkSession
     staged = materialize(lines, "bulk-lines")
     (
@@ -217,13 +221,16 @@ def bulk_load(lines: DataFrame, raw_root: str, key_prefix: str, max_lines: int =
     )
     written = read_raw_zone(spark, raw_root)
     rel = F.regexp_extract("object_key", r"(year=[^/]+/month=[^/]+/day=[^/]+/[^/]+)$", 1)
-    written = written.select(F.concat(F.lit(key_prefix.rstrip("/") + "/"), rel).alias("object_key"), "line")
-    from pyspark.sql import Window
-
-    by_line = Window.partitionBy("line").orderBy("object_key")
-    by_line_req = Window.partitionBy("line").orderBy("request_id")
-    left = staged.withColumn("_k", F.row_number().over(by_line_req))
-    right = written.withColumn("_k", F.row_number().over(by_line))
+    written = written.select(
+        F.concat(F.lit(key_prefix.rstrip("/") + "/"), rel).alias("object_key"), "line"
+    )
+    chunks = 256
+    left = positions(
+        staged, ["line"], F.pmod(F.xxhash64("request_id"), F.lit(chunks)), ["request_id"], out="_k"
+    )
+    right = positions(
+        written, ["line"], F.pmod(F.xxhash64("object_key"), F.lit(chunks)), ["object_key"], out="_k"
+    )
     return left.join(right, ["line", "_k"]).select(
         "request_id", "object_key", "line", *PARTITION_COLUMNS
     )
