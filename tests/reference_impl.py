@@ -118,3 +118,40 @@ def reply(request_id, received_at, body):
     if added:
         payload["timestamp"] = isoformat(received_at)
     return (request_id, 200, "Data ingested", dev, payload, added)
+
+
+def scan_line(line):
+    """The typed raw event of one line, or None when the line is not one object."""
+    obj = load_object(line)
+    if obj is None:
+        return None
+    loc = obj.get("location")
+    location = None
+    if isinstance(loc, dict):
+        location = (as_number(loc.get("lat")), as_number(loc.get("lon")), as_text(loc.get("district")))
+    metrics = obj.get("metrics")
+    if isinstance(metrics, dict) and all(v is None or as_number(v) is not None for v in metrics.values()):
+        metrics = tuple(sorted((k, as_number(v)) for k, v in metrics.items()))
+    else:
+        metrics = None
+    return (
+        as_text(obj.get("device_id")), as_text(obj.get("device_type")), location,
+        as_text(obj.get("timestamp")), metrics, as_text(obj.get("status")), as_text(obj.get("processed_at")),
+    )
+
+
+def quality_counts(lines):
+    read = without = exploded = passed = 0
+    for line in lines:
+        if line is None or not line.strip():
+            continue
+        read += 1
+        scanned = scan_line(line)
+        entries = scanned[4] if scanned else None
+        if not entries:
+            without += 1
+            continue
+        exploded += len(entries)
+        passed += len(refine_line(line))
+    return {"records_read": read, "events_without_metrics": without, "exploded_rows": exploded,
+            "dropped": exploded - passed, "passed": passed}

@@ -80,3 +80,29 @@ def test_raw_table_scan_keeps_objects_only(spark):
     assert first.location.lat == 1.0 and first.location.lon is None
     assert [r for r in rows if r.device_id == "x"][0].metrics is None
     assert len(refine.raw_table_scan(lines, day="2026-03-02").collect()) == 1
+
+
+def test_raw_table_scan_matches_python(spark, odd_root):
+    raw = spark.read.parquet(f"{odd_root}/telemetry_raw.parquet")
+    expected = []
+    for r in raw.collect():
+        scanned = ref.scan_line(r.line)
+        if scanned is not None:
+            expected.append((*scanned, r.year, r.month, r.day))
+    got = []
+    for r in refine.raw_table_scan(raw).collect():
+        loc = tuple(r.location) if r.location is not None else None
+        metrics = tuple(sorted(r.metrics.items())) if r.metrics is not None else None
+        got.append((r.device_id, r.device_type, loc, r.timestamp, metrics, r.status, r.processed_at, r.year, r.month, r.day))
+
+    def key(row):
+        return repr(row).replace("nan", "NaN")
+
+    assert sorted(map(key, got)) == sorted(map(key, expected))
+
+
+def test_quality_counts_match_python(spark, odd_root):
+    raw = spark.read.parquet(f"{odd_root}/telemetry_raw.parquet")
+    counts = refine.QualityCounts()
+    refine.refine(raw, counts).write.format("noop").mode("overwrite").save()
+    assert counts.report() == ref.quality_counts([r.line for r in raw.select("line").collect()])
