@@ -71,8 +71,30 @@ def write_processed(
     )
 
 
-def read_processed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(READINGS).parquet(path)
+def read_processed(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
+    """The processed table at ``path``, optionally one event day (``yyyy-MM-dd``).
+
+    The day filter is on the partition columns, so only that folder is read.
+    """
+    df = spark.read.schema(READINGS).parquet(path)
+    if day is not None:
+        from citypulse.functions.timecols import on_partition_day
+
+        df = df.filter(on_partition_day(day))
+    return df
+
+
+def raw_json_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Every JSON line of every file under ``path``, typed by the raw event schema.
+
+    Folders are walked recursively and partition folders are not interpreted,
+    as a job that refines a whole prefix needs. Lines that are not one JSON
+    object give a row of nulls (they are counted, then dropped by refining).
+    """
+    from citypulse.operators.refine import parse_events
+
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    return parse_events(lines.select(F.col("value").alias("line"))).drop("_barrier")
 
 
 def _ddl(schema, skip=()) -> str:

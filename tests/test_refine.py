@@ -106,3 +106,19 @@ def test_quality_counts_match_python(spark, odd_root):
     counts = refine.QualityCounts()
     refine.refine(raw, counts).write.format("noop").mode("overwrite").save()
     assert counts.report() == ref.quality_counts([r.line for r in raw.select("line").collect()])
+
+
+def test_raw_zone_round_trip(spark, small_root, tmp_path):
+    from citypulse.sources import lake
+
+    raw = spark.read.parquet(f"{small_root}/telemetry_raw.parquet")
+    folder = str(tmp_path / "raw")
+    raw.select("line", "year", "month", "day").write.partitionBy("year", "month", "day").text(folder)
+    lines = lake.read_raw_zone(spark, folder)
+    assert normalized(lines.select("line", "year", "month", "day").collect()) == normalized(
+        raw.select("line", "year", "month", "day").collect()
+    )
+    day = raw.select("year", "month", "day").first()
+    one = refine.raw_table_scan(lines, day=f"{day.year}-{day.month}-{day.day}")
+    assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().executedPlan().toString()
+    assert lake.raw_json_scan(spark, folder).count() == raw.count()
