@@ -55,6 +55,11 @@ STALL = AlarmRule("stall", "processor", "invocations", "sum", 3600, 1, False, 1,
 ERROR_ALARMS = (INGESTION_ERRORS, PROCESSOR_ERRORS, API_5XX)
 ALL_ALARMS = (INGESTION_ERRORS, PROCESSOR_ERRORS, API_5XX, CONSUMER_LAG, STALL)
 JOB_FAILURE_STATES = ("FAILED", "TIMEOUT", "STOPPED")
+# Source and detail type carried by the scheduler's job state-change events, and
+# the alert text sent to subscribers (job name, state, start time).
+JOB_EVENT_SOURCE = "aws.glue"
+JOB_EVENT_TYPE = "Glue Job State Change"
+JOB_ALERT_TEMPLATE = "ALERT: Glue job %s entered state %s (started: %s)"
 
 
 def _micros(seconds: int) -> int:
@@ -258,8 +263,8 @@ def job_failure_alerts(job_events: DataFrame, job: str) -> DataFrame:
                                started.alias("_started"), typed.alias("_typed"))
     matched = parsed.filter(
         F.col("_typed")
-        & (F.col("_source") == "aws.glue")
-        & (F.col("_type") == "Glue Job State Change")
+        & (F.col("_source") == JOB_EVENT_SOURCE)
+        & (F.col("_type") == JOB_EVENT_TYPE)
         & (F.col("job_name") == job)
         & F.col("state").isin(*JOB_FAILURE_STATES)
     )
@@ -267,9 +272,7 @@ def job_failure_alerts(job_events: DataFrame, job: str) -> DataFrame:
         "ts",
         "job_name",
         "state",
-        F.format_string(
-            "ALERT: Glue job %s entered state %s (started: %s)", "job_name", "state", "_started"
-        ).alias("message"),
+        F.format_string(JOB_ALERT_TEMPLATE, "job_name", "state", "_started").alias("message"),
     )
 
 

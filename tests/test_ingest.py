@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from citypulse.operators import ingest
-from tests import reference_impl as ref
+from tests import python_rules as ref
 
 
 def _canon(row):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citypulse.plans import refinery
 from citypulse.sources.tables import read_table
-from tests import reference_impl as ref
+from tests import python_rules as ref
 
 
 def _decodes(data):

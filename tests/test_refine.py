@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citypulse.operators import refine
 from citypulse.plans import refinery
-from tests import reference_impl as ref
+from tests import python_rules as ref
 from tests.helpers import normalized
 
 
