@@ -321,11 +321,13 @@ def daily_volume(readings: DataFrame, k: int = 30) -> DataFrame:
     )
 
 
-def daily_volume_approx(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_volume_approx(readings: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per partition day over all history: exact readings, approximate distinct devices.
 
     HyperLogLog++ keeps a fixed-size sketch per day, so the shuffle carries one
-    sketch per day and map task instead of every (day, device) pair.
+    sketch per day and map task instead of every (day, device) pair. At the
+    default relative error (8,192 registers, standard error about 1.2%) an
+    estimate more than 5% off is a four-sigma event.
     """
     return (
         readings.groupBy("year", "month", "day")
