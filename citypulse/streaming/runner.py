@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +31,26 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a streaming query with ``partitions`` shuffle/state partitions.
+
+    Stateful streaming operators keep one state store per shuffle partition and
+    fix that number in the checkpoint at the first start; AQE does not resize
+    them. The default is the cluster's parallelism rather than the batch-oriented
+    session setting. The query clones the session from its own thread, so the
+    value is held until the run has finished and then restored.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def to_files(
     df: DataFrame,
     path: str,
@@ -36,6 +58,7 @@ def to_files(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to a file sink (exactly once) and run it over all available input."""
     writer = (
@@ -49,10 +72,13 @@ def to_files(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return drain(writer.start())
+    with state_partitions(df.sparkSession, partitions):
+        return drain(writer.start())
 
 
-def per_batch(df: DataFrame, handler, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def per_batch(
+    df: DataFrame, handler, checkpoint: str, name: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` per micro-batch over all available input.
 
     Handlers must be idempotent per ``batch_id`` (a batch is replayed after a
@@ -65,7 +91,8 @@ def per_batch(df: DataFrame, handler, checkpoint: str, name: str | None = None)
     )
     if name:
         writer = writer.queryName(name)
-    return drain(writer.start())
+    with state_partitions(df.sparkSession, partitions):
+        return drain(writer.start())
 
 
 def batch_folder(root: str, batch_id: int) -> str:
