@@ -171,7 +171,10 @@ def refine(lines: DataFrame, counts: QualityCounts | None = None) -> DataFrame:
             )
             .drop("_nonblank")
         )
-    rows = explode_metrics(parse_timestamps(flatten_location(events)))
+    # Re-stating the barrier after the typed columns exist keeps the quality filter
+    # on those columns instead of re-deriving them from the VARIANT.
+    typed = parse_timestamps(flatten_location(events)).withColumn("_barrier", F.spark_partition_id())
+    rows = explode_metrics(typed)
     if counts is not None:
         rows = rows.observe(counts.exploded, F.count(F.lit(1)).alias("exploded_rows"))
     # The filter names the barrier column so it stays above the parse.
