@@ -66,8 +66,7 @@ def type_of(v: Column) -> Column:
 
 def text_of(v: Column, path: str) -> Column:
     """Text of the value at ``path``: strings as they are, other values as JSON text."""
-    s = F.try_variant_get(v, path, "string")
-    return F.when(s.startswith(NONFINITE_MARK), F.substring(s, 2, 64)).otherwise(s)
+    return F.ltrim(F.try_variant_get(v, path, "string"), F.lit(NONFINITE_MARK))
 
 
 def number_of(v: Column, path: str) -> Column:

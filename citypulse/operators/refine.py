@@ -147,39 +147,59 @@ class QualityCounts:
         }
 
 
+def _typed_events(lines: DataFrame, counts: QualityCounts | None) -> DataFrame:
+    """Typed reading columns of each line, before metrics are exploded.
+
+    One projection reads every field out of the parsed VARIANT and parses the
+    times, so Spark analyses and compiles a few compact steps. The partition id
+    is stated again here: it keeps the later quality filter on these columns.
+    """
+    parsed = _parsed(lines.select("line"), "line")
+    v = F.col("_v")
+    loc = J.field(v, "$.location")
+    is_object = J.type_of(loc).startswith("OBJECT")
+    columns = [
+        J.text_of(v, "$.device_id").alias("device_id"),
+        J.text_of(v, "$.device_type").alias("device_type"),
+        F.when(is_object, J.number_of(loc, "$.lat")).alias("latitude"),
+        F.when(is_object, J.number_of(loc, "$.lon")).alias("longitude"),
+        F.when(is_object, J.text_of(loc, "$.district")).alias("district"),
+        parse_event_time(J.text_of(v, "$.timestamp")).alias("event_timestamp"),
+        J.metrics_of(v).alias("metrics"),
+        J.text_of(v, "$.status").alias("status"),
+        parse_event_time(J.text_of(v, "$.processed_at")).alias("processed_at"),
+        F.spark_partition_id().alias("_barrier"),
+    ]
+    if counts is None:
+        return parsed.select(*columns)
+    nonblank = F.coalesce(F.regexp_like("line", F.lit(r"\S")), F.lit(False)).alias("_nonblank")
+    typed = parsed.select(*columns, nonblank)
+    empty = F.col("metrics").isNull() | (F.size("metrics") == 0)
+    return typed.observe(
+        counts.lines,
+        F.count_if("_nonblank").alias("records_read"),
+        F.count_if(F.col("_nonblank") & empty).alias("events_without_metrics"),
+    ).drop("_nonblank")
+
+
 def refine(lines: DataFrame, counts: QualityCounts | None = None) -> DataFrame:
     """Whole refinement of a DataFrame with a ``line`` column into readings.
 
+    Equivalent to ``parse_events`` -> ``flatten_location`` -> ``parse_timestamps``
+    -> ``explode_metrics`` -> ``quality_filter`` -> ``with_partition_columns``.
     With ``counts``, the lines read, events without metrics, exploded rows and
     passed rows are observed on the way; they are filled once the result has
     been written or otherwise fully consumed.
     """
-    events = parse_events(lines.select("line"))
-    if counts is not None:
-        read = F.col("_nonblank")
-        empty_metrics = F.col("metrics").isNull() | (F.size("metrics") == 0)
-        events = (
-            parse_events(
-                lines.select("line").withColumn(
-                    "_nonblank", F.coalesce(F.regexp_like("line", F.lit(r"\S")), F.lit(False))
-                )
-            )
-            .observe(
-                counts.lines,
-                F.count_if(read).alias("records_read"),
-                F.count_if(read & empty_metrics).alias("events_without_metrics"),
-            )
-            .drop("_nonblank")
-        )
-    # Re-stating the barrier after the typed columns exist keeps the quality filter
-    # on those columns instead of re-deriving them from the VARIANT.
-    typed = parse_timestamps(flatten_location(events)).withColumn("_barrier", F.spark_partition_id())
-    rows = explode_metrics(typed)
+    rows = explode_metrics(_typed_events(lines, counts))
     if counts is not None:
         rows = rows.observe(counts.exploded, F.count(F.lit(1)).alias("exploded_rows"))
     # The filter names the barrier column so it stays above the parse.
     kept = rows.filter(quality_rule() & (F.col("_barrier") >= 0))
-    kept = with_partition_columns(kept).select(*READING_COLUMNS)
+    kept = kept.select(
+        *[c for c in READING_COLUMNS if c not in ("year", "month", "day")],
+        *[c.alias(n) for n, c in partition_columns("event_timestamp").items()],
+    )
     if counts is not None:
         kept = kept.observe(counts.passed, F.count(F.lit(1)).alias("passed"))
     return kept
