@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from citypulse.functions import jsonparse as J
 from citypulse.functions.numeric import nearest_rank
-from citypulse.functions.timecols import period_start
 
 
 @dataclass(frozen=True)
@@ -104,16 +103,39 @@ def period_grid(spark: SparkSession, span: tuple[int, int] | None, rules) -> Dat
     return out
 
 
-def _period_values(metrics: DataFrame, rule: AlarmRule) -> DataFrame:
-    points = metrics.filter(
-        (F.col("source") == rule.source) & (F.col("metric") == rule.metric) & F.col("value").isNotNull()
-    )
-    statistic = F.sum("value") if rule.statistic == "sum" else nearest_rank("value", 0.99)
-    return (
-        points.groupBy(period_start("ts", rule.period).alias("period_start"))
-        .agg(statistic.alias("value"))
-        .withColumn("alarm", F.lit(rule.name))
-    )
+def _period_values(metrics: DataFrame, rules) -> DataFrame | None:
+    """alarm, period_start, value for every rule: one pass per statistic.
+
+    Each point is tagged with the rules watching its metric (a CASE per rule on
+    the literal rule list, no join), its period start is taken at that rule's
+    period, and all sum rules (or all percentile rules) aggregate together.
+    """
+    out = None
+    for statistic in ("sum", "p99"):
+        chosen = [r for r in rules if r.statistic == statistic]
+        if not chosen:
+            continue
+        tags = [
+            F.when(
+                (F.col("source") == r.source) & (F.col("metric") == r.metric),
+                F.struct(F.lit(r.name).alias("alarm"), F.lit(_micros(r.period)).alias("step")),
+            )
+            for r in chosen
+        ]
+        micros = F.unix_micros("ts")
+        points = (
+            metrics.filter(F.col("value").isNotNull())
+            .select("ts", "value", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
+            .select(
+                F.col("t.alarm").alias("alarm"),
+                F.timestamp_micros(micros - F.pmod(micros, F.col("t.step"))).alias("period_start"),
+                "value",
+            )
+        )
+        agg = F.sum("value") if statistic == "sum" else nearest_rank("value", 0.99)
+        values = points.groupBy("alarm", "period_start").agg(agg.alias("value"))
+        out = values if out is None else out.unionByName(values)
+    return out
 
 
 def _breach(rule: AlarmRule) -> Column:
@@ -130,10 +152,7 @@ def evaluate(metrics: DataFrame, rules=ALL_ALARMS, span: tuple[int, int] | None
     if span is None:
         span = data_span(metrics)
     grid = period_grid(spark, span, rules)
-    values = None
-    for rule in rules:
-        v = _period_values(metrics, rule)
-        values = v if values is None else values.unionByName(v)
+    values = _period_values(metrics, rules)
     if values is None:
         return grid.withColumn("value", F.lit(None).cast("double")).withColumn("state", F.lit("OK"))
     rows = grid.join(values, ["alarm", "period_start"], "left")
