@@ -72,3 +72,19 @@ def test_decode_envelopes_rejects_with_reason(spark):
     assert (rows[1].year, rows[1].month, rows[1].day) == ("2026", "03", "01")
     assert rows[2].reject_reason == "invalid base64" and rows[2].line is None
     assert rows[3].reject_reason == "invalid JSON"
+
+
+def test_requests_to_readings_match_python(spark, odd_root):
+    from citypulse.plans import refinery
+    from tests.helpers import normalized
+
+    requests = spark.read.parquet(f"{odd_root}/telemetry_requests.parquet").collect()
+    expected = []
+    for r in requests:
+        _, code, _, _, payload, _ = ref.reply(r.request_id, r.received_at, r.body)
+        if code != 200:
+            continue
+        payload.setdefault("processed_at", ref.isoformat(r.received_at))
+        expected += ref.refine_line(json.dumps(payload))
+    got = refinery.requests_to_readings(spark, odd_root).collect()
+    assert normalized(got) == normalized(expected)
