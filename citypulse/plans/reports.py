@@ -13,6 +13,7 @@ from citypulse.sources.tables import readings
 
 
 def device_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per device type in today's partition: distinct devices, readings and latest reading time."""
     return analytics.device_overview(readings(spark, root), AS_OF)
 
 
@@ -22,10 +23,12 @@ def device_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Device, type and district groups silent for more than 30 minutes before the reporting time."""
     return analytics.stale_devices(readings(spark, root), AS_OF)
 
 
 def district_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per district, device type and metric over the last seven days: mean, min, max and count."""
     return analytics.district_stats(readings(spark, root), AS_OF)
 
 
@@ -37,22 +40,27 @@ def district_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_districts(spark: SparkSession, root: str) -> DataFrame:
+    """The five districts with the highest mean temperature this year."""
     return analytics.top_districts(readings(spark, root), AS_OF)
 
 
 def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per event hour and device type over the last 24 hours."""
     return analytics.hourly_volume(readings(spark, root), AS_OF)
 
 
 def bucket_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and count per metric in 15-minute buckets over the last six hours."""
     return analytics.bucket_average(readings(spark, root), AS_OF)
 
 
 def day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly mean CO2 today against the same hour yesterday."""
     return analytics.day_over_day(readings(spark, root), AS_OF)
 
 
 def processing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per event hour over the last 48 hours: readings, devices, mean and max processing seconds."""
     return analytics.processing_latency(readings(spark, root), AS_OF)
 
 
@@ -64,30 +72,37 @@ def processing_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly coverage grid of the last seven days, with the counted range starting at the reporting time."""
     return analytics.coverage_gaps(readings(spark, root), AS_OF)
 
 
 def coverage_gaps_aligned(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly coverage grid of the last seven days where only real gaps read MISSING."""
     return analytics.coverage_gaps_aligned(readings(spark, root), AS_OF)
 
 
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The newest 30 days: readings, distinct devices and estimated megabytes per day."""
     return analytics.daily_volume(readings(spark, root))
 
 
 def daily_volume_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Every day: readings and an approximate distinct-device count (HyperLogLog)."""
     return analytics.daily_volume_approx(readings(spark, root))
 
 
 def latency_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Every day: approximate median, 95th and 99th percentile processing latency."""
     return analytics.latency_percentiles_approx(readings(spark, root))
 
 
 def device_daily_average(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded mean per device and metric for one partition day."""
     return analytics.device_daily_average(readings(spark, root), DAILY_AVERAGE_DAY)
 
 
 def zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of the last 24 hours more than two standard deviations from their type and metric mean."""
     return anomalies.zscore_anomalies(readings(spark, root), AS_OF)
 
 
@@ -99,6 +114,7 @@ def zscore_year_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spike_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Readings above three times the mean of up to ten earlier readings within two hours."""
     return anomalies.spike_detection(readings(spark, root), AS_OF, lookback=timedelta(hours=2))
 
 
