@@ -3,10 +3,10 @@
 ``preceding_mean`` is the one operator here Spark has no single primitive for
 at scale. A window ``partitionBy(device, metric).orderBy(time)`` would put a
 whole series in one task, and one device may carry a large share of all
-readings. Instead each row gets its position in the series from small
-per-hour counts, the series is cut into fixed-size blocks of positions, and the
-last ``n`` rows of every block are copied into the next one as context. Every
-window partition then holds at most ``block + n`` rows, however hot the device.
+readings. Instead the window runs per (series, hour), and the few rows at the
+start of each hour take their missing predecessors from a small table of the
+last ``n`` values of earlier hours. A task then holds at most one hour of one
+series, however hot the device.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.numeric import round_half_away
-from citypulse.functions.sequence import positions
 from citypulse.functions.timecols import instant, since
 
 
@@ -104,7 +103,6 @@ def preceding_mean(
     value_col: str,
     n: int,
     out_col: str = "rolling_avg",
-    block: int = 1024,
 ) -> DataFrame:
     """Mean of ``value_col`` over up to ``n`` rows before each row of its series.
 
@@ -113,30 +111,52 @@ def preceding_mean(
     ``avg(value) OVER (PARTITION BY keys ORDER BY time, value ROWS BETWEEN n
     PRECEDING AND 1 PRECEDING)`` but skew-proof:
 
-    1. rank rows inside (series, hour) chunks,
-    2. turn per-chunk counts into each chunk's first position (small data),
-    3. cut positions into blocks of ``block`` and copy each block's last ``n``
-       rows into the next block as context,
-    4. run the row-frame window per (series, block).
+    1. one window per (series, hour) gives each row its in-hour frame, its rank
+       and the hour's row count (the only shuffle of the full data);
+    2. the last ``n`` values of every hour form a small "tail" table, one row
+       per (series, hour), from which each hour gets the ``n`` values that
+       precede it in its series (earlier hours, newest last);
+    3. the first ``n`` rows of each hour complete their frame from that context.
     """
-    if block <= n:
-        raise ValueError("block must be larger than n")
-    ranked = positions(
-        df, keys, F.date_trunc("hour", F.col(time_col)), [time_col, value_col], out="_g"
+    chunk = F.date_trunc("hour", F.col(time_col))
+    rows = df.withColumn("_chunk", chunk)
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(time_col, value_col)
+    frame = in_chunk.rowsBetween(-n, -1)
+    whole_chunk = Window.partitionBy(*keys, "_chunk")
+    rows = rows.withColumns(
+        {
+            "_r": F.row_number().over(in_chunk) - 1,
+            "_cnt": F.count(F.lit(1)).over(whole_chunk),
+            "_sum_in": F.sum(value_col).over(frame),
+            "_n_in": F.count(value_col).over(frame),
+        }
     )
 
-    # Each row is a member of its own block; the last n rows of a block are also
-    # copied into the next block as context (one generator, no second branch).
-    tail = F.pmod(F.col("_g"), F.lit(block)) >= block - n
-    copies = F.when(tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    spread = ranked.withColumn("_copy", F.explode(copies)).withColumn(
-        "_blk", F.floor(F.col("_g") / F.lit(block)) + F.col("_copy")
+    tails = (
+        rows.filter(F.col("_cnt") - F.col("_r") <= n)
+        .groupBy(*keys, "_chunk")
+        .agg(F.array_sort(F.collect_list(F.struct("_r", F.col(value_col).alias("v")))).alias("_tail"))
     )
-    frame = Window.partitionBy(*keys, "_blk").orderBy("_g").rowsBetween(-n, -1)
-    return (
-        spread.withColumn(out_col, F.avg(value_col).over(frame))
-        .filter(F.col("_copy") == 0)
-        .drop("_g", "_blk", "_copy")
+    # Each hour holds at least one row, so the n hours before an hour hold the
+    # n values before it (or all the series has).
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-n, -1)
+    context = tails.select(
+        *keys,
+        "_chunk",
+        F.flatten(F.collect_list("_tail").over(earlier)).alias("_ctx"),
+    )
+
+    needs = F.col("_r") < n
+    with_ctx = rows.join(context, [*keys, "_chunk"], "left")
+    take = F.lit(n) - F.col("_r")
+    ctx = F.coalesce(F.col("_ctx.v"), F.array())
+    last = F.when(F.size(ctx) > take, F.slice(ctx, -take, take)).otherwise(ctx)
+    ctx_sum = F.aggregate(last, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    ctx_n = F.size(F.filter(last, lambda x: x.isNotNull()))
+    total = F.coalesce(F.col("_sum_in"), F.lit(0.0)) + F.when(needs, ctx_sum).otherwise(F.lit(0.0))
+    count = F.col("_n_in") + F.when(needs, ctx_n).otherwise(F.lit(0))
+    return with_ctx.withColumn(out_col, F.when(count > 0, total / count)).drop(
+        "_chunk", "_r", "_cnt", "_sum_in", "_n_in", "_ctx"
     )
 
 

@@ -64,20 +64,23 @@ def test_spike_ignores_rows_before_lookback(spark):
     assert [(r.metric_value, r.rolling_avg) for r in out] == [(100.0, 10.0)]
 
 
-def test_blocked_rolling_mean_equals_plain_window(spark):
+def test_chunked_rolling_mean_equals_plain_window(spark):
     rng = random.Random(7)
     start = datetime(2026, 3, 1)
     rows = []
-    # One hot series spanning many hours and blocks, ties and repeated rows, and small series.
+    # One hot series spanning many hours, ties and repeated rows, sparse hours and small series.
     for i in range(700):
         ts = start + timedelta(minutes=rng.randrange(0, 60 * 30))
         rows.append(("hot", "m", float(rng.randrange(0, 50)), ts))
+    for i in range(30):
+        ts = start + timedelta(hours=40 + 3 * i, minutes=rng.randrange(0, 60))
+        rows.append(("hot", "m", float(rng.randrange(0, 50)), ts))
     rows += rows[:40]
     for d in range(20):
         for i in range(rng.randrange(1, 15)):
             rows.append((f"d{d}", "m", float(rng.randrange(0, 5)), start + timedelta(minutes=rng.randrange(0, 300))))
     df = spark.createDataFrame(rows, "device_id string, metric_name string, metric_value double, event_timestamp timestamp")
-    blocked = anomalies.preceding_mean(df, ["device_id", "metric_name"], "event_timestamp", "metric_value", 10, block=16)
+    blocked = anomalies.preceding_mean(df, ["device_id", "metric_name"], "event_timestamp", "metric_value", 10)
     w = Window.partitionBy("device_id", "metric_name").orderBy("event_timestamp", "metric_value").rowsBetween(-10, -1)
     plain = df.withColumn("rolling_avg", F.avg("metric_value").over(w))
     assert normalized(blocked.collect()) == normalized(plain.collect())

@@ -49,4 +49,4 @@ def test_spike_window_is_not_one_partition_per_series(partitioned):
     from datetime import timedelta
 
     plan = executed(anomalies.spike_detection(partitioned, AS_OF, lookback=timedelta(days=7)))
-    assert "_blk" in plan
+    assert "_chunk" in plan
