@@ -157,34 +157,35 @@ def evaluate(metrics: DataFrame, rules=ALL_ALARMS, span: tuple[int, int] | None
         return grid.withColumn("value", F.lit(None).cast("double")).withColumn("state", F.lit("OK"))
     rows = grid.join(values, ["alarm", "period_start"], "left")
 
-    breach = None
-    for rule in rules:
-        cond = F.when(F.col("alarm") == rule.name, _breach(rule))
-        breach = cond if breach is None else breach.when(F.col("alarm") == rule.name, _breach(rule))
-    breaching = rows.filter(breach.otherwise(F.lit(False)))
+    def per_rule(expression) -> Column:
+        """A CASE on the alarm name choosing each rule's expression."""
+        out = None
+        for rule in rules:
+            match = F.col("alarm") == rule.name
+            out = F.when(match, expression(rule)) if out is None else out.when(match, expression(rule))
+        return out
+
+    breaching = rows.filter(per_rule(_breach).otherwise(F.lit(False)))
 
     # Copy each breaching period onto itself and the next n - 1 periods; a period
-    # whose copies number n closes a run of n breaches.
-    need = F.lit(1)
-    for rule in rules:
-        need = F.when(F.col("alarm") == rule.name, F.lit(rule.periods)).otherwise(need)
-    offsets = F.sequence(F.lit(0), need - 1)
+    # that receives n copies closes a run of n breaching periods.
+    need = per_rule(lambda rule: F.lit(rule.periods))
+    step = F.col("period_seconds").cast("bigint") * F.lit(1_000_000)
+    copies = breaching.select(
+        "alarm",
+        "period_start",
+        step.alias("_step"),
+        need.alias("_need"),
+        F.explode(F.sequence(F.lit(0), need - 1)).alias("_k"),
+    ).select(
+        "alarm",
+        "_need",
+        F.timestamp_micros(
+            F.unix_micros("period_start") + F.col("_k").cast("bigint") * F.col("_step")
+        ).alias("period_start"),
+    )
     covered = (
-        breaching.select(
-            "alarm",
-            "period_seconds",
-            need.alias("_need"),
-            F.explode(offsets).alias("_k"),
-            "period_start",
-        )
-        .select(
-            "alarm",
-            "_need",
-            F.timestamp_micros(
-                F.unix_micros("period_start") + F.col("_k").cast("bigint") * F.col("period_seconds").cast("bigint") * F.lit(1_000_000)
-            ).alias("period_start"),
-        )
-        .groupBy("alarm", "period_start")
+        copies.groupBy("alarm", "period_start")
         .agg(F.count(F.lit(1)).alias("_run"), F.max("_need").alias("_need"))
         .filter(F.col("_run") >= F.col("_need"))
         .select("alarm", "period_start", F.lit(True).alias("_alarm"))
