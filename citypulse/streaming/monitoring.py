@@ -105,10 +105,16 @@ def _evaluator(rules):
             lo, hi = int(starts.min()), int(starts.max())
             first = lo if first is None else min(first, lo)
             top = hi if top is None else max(top, hi)
-            with_values = pdf[pdf["value"].notna()]
-            for start, value in zip(starts[with_values.index], with_values["value"]):
-                if last is None or start > last:
-                    pending.setdefault(int(start), []).append(float(value))
+            fresh = pdf.assign(start=starts)
+            fresh = fresh[fresh["value"].notna() & ((last is None) | (fresh["start"] > (last or 0)))]
+            by_period = fresh.groupby("start")["value"]
+            if rule.statistic == "sum":
+                # Sums merge: keep one partial sum per open period.
+                for start, total in by_period.sum().items():
+                    pending[int(start)] = [sum(pending.get(int(start), [])) + float(total)]
+            else:
+                for start, values in by_period:
+                    pending.setdefault(int(start), []).extend(float(x) for x in values)
         watermark = state.getCurrentWatermarkMs() * 1000
         rows = []
         period = first if last is None else last + step
