@@ -10,10 +10,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.schemas import PARTITION_COLUMNS, RAW_EVENT, READINGS
+from citypulse.functions.sequence import positions
+from citypulse.functions.timecols import on_partition_day
+from citypulse.operators.refine import parse_events
+from citypulse.schemas import PARTITION_COLUMNS, RAW_EVENT, RAW_LINES, READINGS
 from citypulse.session import workspace
 
 
@@ -78,8 +83,6 @@ def read_processed(spark: SparkSession, path: str, day: str | None = None) -> Da
     """
     df = spark.read.schema(READINGS).parquet(path)
     if day is not None:
-        from citypulse.functions.timecols import on_partition_day
-
         df = df.filter(on_partition_day(day))
     return df
 
@@ -91,8 +94,6 @@ def raw_json_scan(spark: SparkSession, path: str) -> DataFrame:
     as a job that refines a whole prefix needs. Lines that are not one JSON
     object give a row of nulls (they are counted, then dropped by refining).
     """
-    from citypulse.operators.refine import parse_events
-
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     return parse_events(lines.select(F.col("value").alias("line"))).drop("_barrier")
 
@@ -179,8 +180,6 @@ def lake_audit(
 
 def run_table(path: str, db: str = "telemetry") -> str:
     """A catalog name for the processed table of one run, derived from its folder."""
-    import hashlib
-
     return f"{db}.processed_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
 
 
@@ -202,8 +201,6 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     partition discovery (no catalog registration needed); a filter on the
     partition columns prunes folders. ``object_key`` is the file's path.
     """
-    from citypulse.schemas import RAW_LINES
-
     partitions = ", ".join(f"{c} string" for c in PARTITION_COLUMNS)
     df = (
         spark.read.schema(f"value string, {partitions}")
@@ -230,8 +227,6 @@ def bulk_load(lines: DataFrame, raw_root: str, key_prefix: str, max_lines: int =
     them is exact. Occurrence numbers come from ``positions`` over hashed chunks,
     so a flood of identical bodies is still spread over many tasks.
     """
-    from citypulse.functions.sequence import positions
-
     spark = lines.sparkSession
     staged = materialize(lines, "bulk-lines")
     (

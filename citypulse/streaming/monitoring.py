@@ -10,6 +10,7 @@ evaluate before the watermark, keep them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -83,8 +84,6 @@ def _breaches(rule: alarms.AlarmRule, value: float | None) -> bool:
 
 
 def _evaluator(rules):
-    import json
-
     by_name = _rules(rules)
 
     def evaluate(
