@@ -367,3 +367,29 @@ def device_daily_average(readings: DataFrame, day: str) -> DataFrame:
         .groupBy("device_id", "metric_name")
         .agg(F.avg("metric_value").alias("avg_val"))
     )
+
+
+def device_relocations(readings: DataFrame) -> DataFrame:
+    """Devices seen in more than one district, with each district's time span and readings.
+
+    Districts are compared exactly as stored; readings without a district are
+    left out (an unknown location is not a move). Two aggregations: per device
+    and district first, then a count of districts per device over that small
+    result, so a busy device never ships its raw rows to one task.
+    """
+    per_district = (
+        readings.filter(F.col("district").isNotNull())
+        .groupBy("device_id", "district")
+        .agg(
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+    )
+    moved = (
+        per_district.groupBy("device_id")
+        .agg(F.count(F.lit(1)).alias("_districts"))
+        .filter(F.col("_districts") > 1)
+        .select("device_id")
+    )
+    return per_district.join(moved, "device_id").orderBy("device_id", "first_seen", "district")

@@ -121,3 +121,8 @@ def spike_detection(spark: SparkSession, root: str) -> DataFrame:
 def spike_detection_week(spark: SparkSession, root: str) -> DataFrame:
     """Spikes over a seven-day lookback, where the short default finds almost none."""
     return anomalies.spike_detection(readings(spark, root), AS_OF, lookback=timedelta(days=7))
+
+
+def device_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Devices seen in more than one district, with each district's time span and readings."""
+    return analytics.device_relocations(readings(spark, root))

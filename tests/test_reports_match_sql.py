@@ -23,6 +23,7 @@ ORDERED = {
     "zscore_year_baseline": ["z_score"],
     "spike_detection": ["spike_ratio"],
     "spike_detection_week": ["spike_ratio"],
+    "device_relocations": ["device_id", "first_seen", "district"],
 }
 
 
