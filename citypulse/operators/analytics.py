@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.numeric import round_half_away
@@ -393,3 +393,51 @@ def device_relocations(readings: DataFrame) -> DataFrame:
         .select("device_id")
     )
     return per_district.join(moved, "device_id").orderBy("device_id", "first_seen", "district")
+
+
+def district_key(district: str = "district") -> Column:
+    """A grouping key that folds spelling variants of a district name.
+
+    Runs of white space become one space and the ends are trimmed; the result
+    uses the case-insensitive Unicode collation, under which 'OLD TOWN' equals
+    'Old Town' and a decomposed 'É' equals the composed one. Null stays null.
+    """
+    spaced = F.trim(F.regexp_replace(F.col(district), r"(?U)\s+", " "))
+    return F.collate(spaced, "UNICODE_CI")
+
+
+def district_stats_normalized(
+    readings: DataFrame, as_of: datetime | str, lookback: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """``district_stats`` with district spelling variants folded together.
+
+    Each folded district is labelled with its most frequent spelling in the
+    window (ties to the larger text). Labels come from a per-spelling count,
+    one row per spelling, joined back on the folded key.
+    """
+    recent = readings.filter(since(as_of, lookback)).withColumn("_key", district_key())
+    labels = (
+        recent.groupBy("_key", "district")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("_key")
+        .agg(F.max_by("district", F.struct("_n", "district")).alias("_label"))
+    )
+    stats = recent.groupBy("_key", "device_type", "metric_name").agg(
+        F.avg("metric_value").alias("_avg"),
+        F.min("metric_value").alias("_min"),
+        F.max("metric_value").alias("_max"),
+        F.count(F.lit(1)).alias("sample_count"),
+    )
+    return (
+        stats.join(labels, stats["_key"].eqNullSafe(labels["_key"]), "left")
+        .select(
+            F.collate(F.col("_label"), "UTF8_BINARY").alias("district"),
+            "device_type",
+            "metric_name",
+            round_half_away("_avg", 2).alias("avg_val"),
+            round_half_away("_min", 2).alias("min_val"),
+            round_half_away("_max", 2).alias("max_val"),
+            "sample_count",
+        )
+        .orderBy(F.asc_nulls_last("district"), F.desc("avg_val"))
+    )

@@ -126,3 +126,8 @@ def spike_detection_week(spark: SparkSession, root: str) -> DataFrame:
 def device_relocations(spark: SparkSession, root: str) -> DataFrame:
     """Devices seen in more than one district, with each district's time span and readings."""
     return analytics.device_relocations(readings(spark, root))
+
+
+def district_stats_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day district statistics with district spelling variants folded together."""
+    return analytics.district_stats_normalized(readings(spark, root), AS_OF)
