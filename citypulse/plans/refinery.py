@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.functions.sequence import positions
+from citypulse.functions.sequence import global_positions
 from citypulse.operators import analytics, ingest, refine
 from citypulse.plans.defaults import AS_OF
 from citypulse.session import workspace
@@ -118,23 +118,20 @@ BATCH_SIZE = 10
 def batch_landing_report(spark: SparkSession, root: str) -> DataFrame:
     """The consumer's log per delivered batch of up to ten records.
 
-    Records are taken once each in arrival order and cut into batches of ten;
-    positions come from ``positions`` (per-minute chunks), not a global sort in
-    one task. Each batch reports its records written, as the processor's log line.
+    Records are taken once each in arrival order (ties by sequence number) and
+    cut into batches of ten; positions come from a range-partitioned sort, so
+    a burst of arrivals is spread over many tasks. Each batch reports its
+    records written, as the processor's log line.
     """
     records = read_table(spark, root, "stream_records").dropDuplicates(["sequence_number"])
-    decoded = ingest.decode_envelopes(records).withColumn("_all", F.lit(0))
-    placed = positions(
-        decoded,
-        ["_all"],
-        F.date_trunc("minute", "arrived_at"),
-        ["arrived_at", "sequence_number"],
-        out="_pos",
+    decoded = ingest.decode_envelopes(records).select(
+        "sequence_number", "arrived_at", (F.col("reject_reason").isNull()).alias("_written")
     )
+    placed = global_positions(decoded, ["arrived_at", "sequence_number"], out="_pos")
     batches = placed.groupBy(F.floor(F.col("_pos") / BATCH_SIZE).alias("batch")).agg(
         F.min("arrived_at").alias("first_arrival"),
         F.count(F.lit(1)).alias("records_read"),
-        F.count_if(F.col("reject_reason").isNull()).alias("records_written"),
+        F.count_if("_written").alias("records_written"),
     )
     return batches.withColumn(
         "log_line",

@@ -48,3 +48,21 @@ def test_bulk_load_files_hold_at_most_fifty_lines(spark, small_root):
         assert line == body
     per_line = manifest.groupBy("line").agg(F.count(F.lit(1)).alias("n")).collect()
     assert sum(x.n for x in per_line) == len(rows)
+
+
+def test_global_positions_number_rows_in_order(spark):
+    from citypulse.functions.sequence import global_positions
+
+    # A burst: many rows share one arrival time; the sequence number breaks ties.
+    rows = [(i, f"2026-03-02 00:00:0{i % 3}") for i in range(500)] + [(1000 + i, "2026-03-02 00:00:01") for i in range(300)]
+    df = spark.createDataFrame(rows, "seq bigint, at string").selectExpr("seq", "CAST(at AS TIMESTAMP) AS at")
+    got = {r.seq: r._g for r in global_positions(df.repartition(7), ["at", "seq"]).collect()}
+    expected = {seq: i for i, (seq, _) in enumerate(sorted(((r.seq, r.at) for r in df.collect()), key=lambda x: (x[1], x[0])))}
+    assert got == expected
+
+
+def test_batch_report_covers_every_record(spark, small_root):
+    out = refinery.batch_landing_report(spark, small_root).collect()
+    records = read_table(spark, small_root, "stream_records").select("sequence_number").distinct().count()
+    assert sum(r.records_read for r in out) == records
+    assert all(r.records_read == 10 for r in sorted(out, key=lambda r: r.batch)[:-1])
