@@ -10,6 +10,7 @@ again once its write had completed.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,9 @@ def refine_incremental(
 
     Returns the quality counts of each micro-batch (also logged).
     """
+    name = "refine-" + hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+    if any(q.name == name for q in spark.streams.active):
+        raise RuntimeError(f"an incremental refine on {checkpoint} is already running")
     reports: list[dict[str, int]] = []
     markers = f"{checkpoint}/committed"
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
@@ -64,5 +68,7 @@ def refine_incremental(
             f"{markers}/{batch_id}"
         )
 
-    per_batch(raw_file_stream(spark, raw_root, max_files_per_trigger), handle, f"{checkpoint}/stream")
+    per_batch(
+        raw_file_stream(spark, raw_root, max_files_per_trigger), handle, f"{checkpoint}/stream", name=name
+    )
     return reports
