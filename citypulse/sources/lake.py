@@ -152,30 +152,27 @@ def lake_audit(
     Counts run as one aggregation per zone over every object; nothing is listed
     on the driver and no listing is cut short.
     """
-    raw = raw_lines.agg(
-        F.countDistinct("object_key").alias("raw_objects"),
-        F.count(F.lit(1)).alias("raw_lines"),
-    )
-    processed = readings.agg(F.count(F.lit(1)).alias("processed_rows"))
-    tables = spark.range(1).select(
-        F.lit(int(spark.catalog.tableExists(f"{db}.telemetry_raw"))).cast("bigint").alias("raw_table"),
-        F.lit(int(spark.catalog.tableExists(f"{db}.telemetry_processed")))
-        .cast("bigint")
-        .alias("processed_table"),
-    )
-    wide = raw.crossJoin(processed).crossJoin(tables)
-    checks = ["raw_objects", "raw_lines", "processed_rows", "raw_table", "processed_table"]
-    long = wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("value"))
-                    for c in checks
-                ]
-            )
-        ).alias("c")
-    ).select("c.check", "c.value")
-    return long.withColumn("ok", F.col("value") > 0)
+    def checks(df: DataFrame, named: dict) -> DataFrame:
+        """One aggregation over ``df`` turned into (check, value) rows."""
+        wide = df.agg(*[expr.alias(name) for name, expr in named.items()])
+        rows = F.explode(
+            F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("value")) for n in named])
+        )
+        return wide.select(rows.alias("c")).select("c.check", "c.value")
+
+    registered = spark.createDataFrame(
+        [
+            ("raw_table", int(spark.catalog.tableExists(f"{db}.telemetry_raw"))),
+            ("processed_table", int(spark.catalog.tableExists(f"{db}.telemetry_processed"))),
+        ],
+        "check string, value bigint",
+    )
+    audit = (
+        checks(raw_lines, {"raw_objects": F.countDistinct("object_key"), "raw_lines": F.count(F.lit(1))})
+        .unionByName(checks(readings, {"processed_rows": F.count(F.lit(1))}))
+        .unionByName(registered)
+    )
+    return audit.withColumn("ok", F.col("value") > 0)
 
 
 def run_table(path: str, db: str = "telemetry") -> str:
