@@ -441,3 +441,29 @@ def district_stats_normalized(
         )
         .orderBy(F.asc_nulls_last("district"), F.desc("avg_val"))
     )
+
+
+def silent_devices_by_district(
+    readings: DataFrame,
+    as_of: datetime | str,
+    active: timedelta = timedelta(days=7),
+    silence: timedelta = timedelta(days=1),
+) -> DataFrame:
+    """Per district, devices that reported in the week before the last day but not since.
+
+    Only readings from ``as_of - silence - active`` on are read (partition
+    pruned), unlike ``stale_devices``, which needs all history. A device that
+    moved district shows up for the district it left. Districts and ids are
+    compared exactly; null districts form their own group.
+    """
+    quiet_from = instant(as_of) - silence
+    recent = readings.filter(since(as_of, silence + active))
+    return (
+        recent.groupBy("district", "device_id")
+        .agg(
+            F.max("event_timestamp").alias("last_seen"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+        .filter(F.col("last_seen") < ts_lit(quiet_from))
+        .orderBy(F.asc_nulls_last("district"), "last_seen", "device_id")
+    )

@@ -131,3 +131,8 @@ def device_relocations(spark: SparkSession, root: str) -> DataFrame:
 def district_stats_normalized(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day district statistics with district spelling variants folded together."""
     return analytics.district_stats_normalized(readings(spark, root), AS_OF)
+
+
+def silent_devices_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """Per district, devices that reported in the previous week but not in the last day."""
+    return analytics.silent_devices_by_district(readings(spark, root), AS_OF)

@@ -24,6 +24,7 @@ ORDERED = {
     "spike_detection": ["spike_ratio"],
     "spike_detection_week": ["spike_ratio"],
     "device_relocations": ["device_id", "first_seen", "district"],
+    "silent_devices_by_district": ["district", "last_seen", "device_id"],
 }
 
 
