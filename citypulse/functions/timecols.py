@@ -70,15 +70,11 @@ def period_window(ts: Column | str, seconds: int) -> Column:
     return F.window(ts, f"{int(seconds)} seconds").alias("window")
 
 
-def period_start(ts: Column | str, seconds: int) -> Column:
-    """Start of the epoch-aligned period of ``seconds`` holding ``ts``."""
-    return F.window(ts, f"{int(seconds)} seconds").start
-
-
-def floor_to_period(ts: Column | str, seconds: int) -> Column:
-    """Same as ``period_start`` as plain arithmetic (usable outside an aggregate key)."""
+def floor_to_period(ts: Column | str, step_micros: Column | int) -> Column:
+    """Start of the epoch-aligned period holding ``ts``, for a period given in
+    microseconds (a literal or a per-row column, e.g. each rule's own period)."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    step = F.lit(int(seconds) * 1_000_000)
+    step = step_micros if isinstance(step_micros, Column) else F.lit(int(step_micros))
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 

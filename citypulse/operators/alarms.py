@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions import jsonparse as J
 from citypulse.functions.numeric import nearest_rank
+from citypulse.functions.timecols import floor_to_period
 
 
 @dataclass(frozen=True)
@@ -122,13 +123,12 @@ def _period_values(metrics: DataFrame, rules) -> DataFrame | None:
             )
             for r in chosen
         ]
-        micros = F.unix_micros("ts")
         points = (
             metrics.filter(F.col("value").isNotNull())
             .select("ts", "value", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
             .select(
                 F.col("t.alarm").alias("alarm"),
-                F.timestamp_micros(micros - F.pmod(micros, F.col("t.step"))).alias("period_start"),
+                floor_to_period("ts", F.col("t.step")).alias("period_start"),
                 "value",
             )
         )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.numeric import approx_rank, nearest_rank
-from citypulse.functions.timecols import period_window
+from citypulse.functions.timecols import floor_to_period, period_window
 
 
 # Periods are grouped on the window struct itself (streaming append mode needs the
@@ -116,9 +116,8 @@ def dashboard_series(metrics: DataFrame, charts: tuple[Chart, ...] = DASHBOARD)
     pcts = tuple(c for c in charts if c.statistic != "Sum")
 
     def per_period(points: DataFrame) -> DataFrame:
-        micros = F.unix_micros("ts")
         step = F.col("period").cast("bigint") * F.lit(1_000_000)
-        return points.withColumn("period_start", F.timestamp_micros(micros - F.pmod(micros, step)))
+        return points.withColumn("period_start", floor_to_period("ts", step))
 
     sum_points = (
         per_period(_chart_points(metrics, sums))
