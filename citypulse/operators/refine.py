@@ -127,26 +127,61 @@ def with_partition_columns(rows: DataFrame) -> DataFrame:
 
 
 class QualityCounts:
-    """Counts observed while the refined rows are written (no extra scan)."""
+    """Counts observed while the refined rows are written (no extra scan).
+
+    When a run keeps no rows at all, adaptive execution may replace the empty
+    part of the plan and its observed metrics with it; the counts are then
+    taken by a direct aggregation over the same lines.
+    """
 
     def __init__(self) -> None:
         self.lines = Observation("refine_lines")
         self.exploded = Observation("refine_exploded")
         self.passed = Observation("refine_passed")
+        self.source: DataFrame | None = None
 
     def report(self) -> dict[str, int]:
-        lines = self.lines.get
-        exploded = int(self.exploded.get["exploded_rows"])
-        passed = int(self.passed.get["passed"])
+        try:
+            lines = self.lines.get
+            exploded = int(self.exploded.get["exploded_rows"])
+            passed = int(self.passed.get["passed"])
+            read, without = int(lines["records_read"]), int(lines["events_without_metrics"])
+        except Exception:
+            if self.source is None:
+                raise
+            return recount(self.source)
         return {
-            "records_read": int(lines["records_read"]),
-            "events_without_metrics": int(lines["events_without_metrics"]),
+            "records_read": read,
+            "events_without_metrics": without,
             "exploded_rows": exploded,
             "dropped": exploded - passed,
             "passed": passed,
         }
 
 
+def recount(lines: DataFrame) -> dict[str, int]:
+    """The quality counts of refining ``lines``, by aggregation instead of observation."""
+    events = _parsed(lines.select("line"), "line").select(
+        F.coalesce(F.regexp_like("line", F.lit(r"\S")), F.lit(False)).alias("_read"),
+        J.metrics_of(F.col("_v")).alias("metrics"),
+    )
+    entries = F.coalesce(F.size("metrics"), F.lit(0))
+    row = events.agg(
+        F.count_if("_read").alias("read"),
+        F.count_if(F.col("_read") & (entries <= 0)).alias("without"),
+        F.sum(F.when(entries > 0, entries).otherwise(0)).alias("exploded"),
+    ).first()
+    passed = refine(lines).count()
+    exploded = int(row["exploded"] or 0)
+    return {
+        "records_read": int(row["read"]),
+        "events_without_metrics": int(row["without"]),
+        "exploded_rows": exploded,
+        "dropped": exploded - passed,
+        "passed": passed,
+    }
+
+
 def _typed_events(lines: DataFrame, counts: QualityCounts | None) -> DataFrame:
     """Typed reading columns of each line, before metrics are exploded.
 
@@ -191,6 +226,8 @@ def refine(lines: DataFrame, counts: QualityCounts | None = None) -> DataFrame:
     passed rows are observed on the way; they are filled once the result has
     been written or otherwise fully consumed.
     """
+    if counts is not None:
+        counts.source = lines
     rows = explode_metrics(_typed_events(lines, counts))
     if counts is not None:
         rows = rows.observe(counts.exploded, F.count(F.lit(1)).alias("exploded_rows"))

@@ -122,3 +122,30 @@ def test_raw_zone_round_trip(spark, small_root, tmp_path):
     one = refine.raw_table_scan(lines, day=f"{day.year}-{day.month}-{day.day}")
     assert "PartitionFilters: [isnotnull(year" in one._jdf.queryExecution().executedPlan().toString()
     assert lake.raw_json_scan(spark, folder).count() == raw.count()
+
+
+def test_refine_job_writes_no_data_when_nothing_passes(spark, tmp_path):
+    import glob
+
+    from citypulse.plans import refinery as jobs
+
+    # Made-up lines that all fail: bad JSON, no device, no metrics.
+    raw = str(tmp_path / "raw")
+    _lines(spark, ["{bad", '{"metrics": {"a": 1}}', '{"device_id": "x"}']).write.parquet(raw)
+    lines = spark.read.parquet(raw)
+    out = str(tmp_path / "processed")
+    report = jobs.refine_to_table(lines, out)
+    assert report["passed"] == 0 and report["records_read"] == 3
+    assert glob.glob(f"{out}/**/*.parquet", recursive=True) == []
+
+
+def test_refine_job_registers_new_partitions(spark, small_root):
+    from citypulse.plans import refinery as jobs
+    from citypulse.sources import lake
+
+    out = jobs.refine_raw(spark, small_root)
+    files = out.select(F.input_file_name().alias("f")).first().f
+    root = files.split("/year=")[0].replace("file://", "").replace("file:", "")
+    table = lake.run_table(root)
+    assert spark.table(table).count() == out.count()
+    assert len(spark.sql(f"SHOW PARTITIONS {table}").collect()) == out.select("year", "month", "day").distinct().count()
