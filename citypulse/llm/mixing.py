@@ -12,6 +12,8 @@ inside their shard only. Every random choice is a hash, so reruns agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +69,11 @@ def source_targets(
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _hypergeometric(good: Column, bad: Column, draws: Column, *at: Column) -> Column:
     """How many of ``draws`` balls from good + bad are good, drawn by the hash of ``at``.
 
@@ -97,7 +104,7 @@ def _hypergeometric(good: Column, bad: Column, draws: Column, *at: Column) -> Co
     start = F.struct(F.lit(1.0).alias("weight"), F.lit(1.0).alias("total"), mode.alias("pick"))
     up = walk(start, between(mode + 1, F.least(most, mode + far), 1),
               lambda x: (good - x + 1) * (draws - x + 1) / (x * (bad - draws + x)))
-    again = F.struct(F.lit(1.0).alias("weight"), up["total"].alias("total"), up["pick"].alias("pick"))
+    again = _let(up, lambda u: F.struct(F.lit(1.0).alias("weight"), u["total"].alias("total"), u["pick"].alias("pick")))
     down = walk(again, between(mode - 1, F.greatest(fewest, mode - far), -1),
                 lambda x: (x + 1) * (bad - draws + x + 1) / ((good - x) * (draws - x)))
     return down["pick"]
@@ -117,10 +124,10 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
             got = _hypergeometric(
                 good, acc["rest"] - good, acc["draws"], F.lit(level), F.col("shard"), F.size(acc["left"])
             )
-            return F.struct(
-                (acc["rest"] - good).alias("rest"), (acc["draws"] - got).alias("draws"),
-                F.concat(acc["left"], F.array(got)).alias("left"),
-            )
+            return _let(got, lambda n: F.struct(
+                (acc["rest"] - good).alias("rest"), (acc["draws"] - n).alias("draws"),
+                F.concat(acc["left"], F.array(n)).alias("left"),
+            ))
 
         start = F.struct(
             F.col("total").alias("rest"), F.floor(F.col("total") / 2).alias("draws"),
