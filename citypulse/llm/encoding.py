@@ -4,7 +4,8 @@ Byte-pair encoding works inside the pieces that a tokenizer's split pattern
 makes, and no piece of the supported tokenizers continues across the start of a
 run of white space. A text may therefore be cut before each such run, and the
 ids of its parts joined: the result is that of encoding the text at once. Parts
-repeat a lot, so most are found in a table and only new ones are encoded.
+repeat a lot, so most are found in a table and only new ones are encoded; plain words
+then go to the tokenizer's model directly, which is several times as fast.
 """
 
 from __future__ import annotations
@@ -12,13 +13,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-
-import numpy as np
+from array import array
 
 # What the split patterns call white space (Unicode's White_Space property), as code points.
 SPACE = "".join(map(chr, (*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-ENDS_IN_SPACE = re.compile(f"[{SPACE}]\\Z")
+# Split patterns also part letters and digits from a punctuation mark after them.
+BEFORE_MARK = re.compile(r"(?<=[^\W_])(?=[.,;:!?])")
+# Letters that never combine with others: most words consist of them, after a space or not.
+LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha()]
+PLAIN_WORD = re.compile(f" ?[{''.join(LETTERS)}]+")
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -40,45 +44,56 @@ def encoder(definition: str) -> "WordEncoder":
 class WordEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
 
-    ``capacity`` bounds the tables of known parts; a full table starts anew.
+    ``capacity`` bounds each table of known parts; a full table starts anew.
     """
 
-    def __init__(self, definition: str, capacity: int = 400_000):
+    def __init__(self, definition: str, capacity: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        # How normaliser and splitter write a letter, and a space before one, for the model.
+        letter = self._written("a")
+        self.writing = str.maketrans({c: self._written(c) for c in LETTERS} | {" ": self._written(" a").removesuffix(letter)})
         self.capacity = capacity
         self.parts: dict[str, bytes] = {}
-        # Parts that follow a space, kept under their text without that space.
-        self.after_space: dict[str, bytes | None] = {}
+        # Parts that begin with a space, under the text after it.
+        self.spaced: dict[str, bytes] = {}
+
+    def _written(self, text: str) -> str:
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
         first, *rest = text.split(" ")
-        if first and not ENDS_IN_SPACE.search(first):
-            self._learn(self.after_space, rest, " ")
-            found = [*self._lookup([first]), *map(self.after_space.__getitem__, rest)]
-            if None not in found:
-                return b"".join(found)
-        return b"".join(self._lookup(PARTS.findall(text)))
-
-    def _lookup(self, parts: list[str]) -> list[bytes]:
-        self._learn(self.parts, parts, "")
-        return [self.parts[p] for p in parts]
-
-    def _learn(self, table: dict, parts: list[str], before: str) -> None:
-        """Enter new parts. One that ends in white space may share its run with the next: None."""
-        new = set(parts).difference(table)
-        if not new:
-            return
-        if len(table) + len(new) > self.capacity:
-            table.clear()
-            new = set(parts)
-        if before:
-            table.update((p, None) for p in new if not p or ENDS_IN_SPACE.search(p))
-            new = {p for p in new if p and not ENDS_IN_SPACE.search(p)}
-        names = list(new)
-        coded = self.tokenizer.encode_batch_fast([before + p for p in names], add_special_tokens=False)
-        table.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(names, coded, strict=True))
+        if "" in rest or not first or first[-1] in SPACE:
+            return self._encode_parts(text)
+        found = list(map(self.spaced.get, rest))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        # A part that ends in white space shares its run with the next one.
+        if any(rest[i][-1] in SPACE for i in new):
+            return self._encode_parts(text)
+        for i in new:
+            found[i] = self._ids(" " + rest[i])
+        return self._encode_parts(first) + b"".join(found)
+
+    def _encode_parts(self, text: str) -> bytes:
+        return b"".join([self._ids(p) for p in PARTS.findall(text)])
+
+    def _ids(self, part: str) -> bytes:
+        table, name = (self.spaced, part[1:]) if part[0] == " " else (self.parts, part)
+        ids = table.get(name)
+        if ids is None:
+            if PLAIN_WORD.fullmatch(part):
+                coded = [t.id for t in self.model.tokenize(part.translate(self.writing))]
+                ids = array("I", coded).tobytes()
+            elif len(pieces := BEFORE_MARK.split(part)) > 1:
+                ids = b"".join(map(self._ids, pieces))
+            else:
+                ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+            if len(table) >= self.capacity:
+                table.clear()
+            table[name] = ids
+        return ids
