@@ -47,7 +47,7 @@ class WordEncoder:
     ``capacity`` bounds each table of known parts; a full table starts anew.
     """
 
-    def __init__(self, definition: str, capacity: int = 1_200_000):
+    def __init__(self, definition: str, capacity: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -30,6 +30,9 @@ from citypulse.llm.files import Reader, new_file
 INDEX = "id long, part int, tokens_before long, n_tokens long, path string, offset long, length long"
 
 
+AT_ONCE = 500  # records that a reader holds
+
+
 def masked_crc32(data: bytes) -> int:
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
@@ -112,12 +115,12 @@ def read_token_files(index: DataFrame) -> DataFrame:
 
     def read(batches):
         reader = Reader()
-        for b in batches:
+        for b in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
             at = {n: b.column(n).to_pylist() for n in ("path", "offset", "length")}
             found = [unframe(reader.read(*x)) for x in zip(*at.values(), strict=True)]
             lists = pa.ListArray.from_arrays(
                 np.cumsum([0, *map(len, found)], dtype=np.int32),
-                np.concatenate(found).astype(np.int64) if found else pa.array([], pa.int64()),
+                np.concatenate(found).astype(np.int64),
             )
             sums = pa.array([zlib.crc32(x.tobytes()) for x in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
