@@ -139,12 +139,12 @@ def _telling(sample: DataFrame, n: int, toxic: int, least: float, most: int) ->
 
 def _fit(sample: pd.DataFrame, numbers: list[int], fairness: float, ridge: float) -> Model:
     """Logistic regression with the penalty on swapped scores, by gradient steps with momentum."""
-    place, width, n = {f: i for i, f in enumerate(numbers)}, len(numbers), len(sample)
+    order, width, n = np.array(numbers, np.int64), len(numbers), len(sample)
 
-    def entries(lists) -> tuple[np.ndarray, np.ndarray]:
-        at = [(r, place[f]) for r, fs in enumerate(lists) if fs is not None for f in fs]
-        pairs = np.array(at, np.int64).reshape(-1, 2)
-        return pairs[:, 0], pairs[:, 1]
+    def entries(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Row and place among ``numbers`` of every feature; both are flat, for the driver's memory."""
+        held = [np.asarray([] if x is None else x, np.int64) for x in lists]
+        return np.repeat(np.arange(n), [len(x) for x in held]), np.searchsorted(order, np.concatenate(held))
 
     y = sample["y"].to_numpy(float)
     row, col = entries(sample["features"])
