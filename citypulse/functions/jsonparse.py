@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 # Marker put in front of quoted non-finite number tokens.
 NONFINITE_MARK = "\u0001"
-_BARE_NONFINITE = r"([\[:,]\s*)(NaN|-?Infinity)(?=\s*[,\]\}])"
+# A match starts where the last one ended and passes over whole strings, so text
+# inside a string is never taken for a number.
+_TOKEN = r"(NaN|-?Infinity)(?=\s*[,\]}])"
+_BARE_NONFINITE = (
+    r'\G((?:[^"\[:,]++|"(?:[^"\\]++|\\.)*+"|[\[:,](?!\s*' + _TOKEN.replace("(NaN", "(?:NaN") + r"))*+[\[:,]\s*)" + _TOKEN
+)
 # JSON strings may not hold raw control characters, so the marker is written as
 # the escape sequence \u0001 (doubled once more for the regex replacement).
 _QUOTED_NONFINITE = '$1"\\\\u0001$2"'
@@ -45,10 +50,19 @@ def parse_object(text: Column | str) -> Column:
     all give null.
     """
     text = _col(text)
-    parsed = F.try_parse_json(strict_json(text))
+    nonfinite = text.contains("NaN") | text.contains("Infinity")
+    parsed = F.coalesce(F.try_parse_json(text), F.when(nonfinite, F.try_parse_json(strict_json(text))))
     return F.when(text.rlike(r"^\s*\{"), parsed)
 
 
+def one_line(text: Column | str) -> Column:
+    """JSON text without line breaks, for files that hold one value a line.
+
+    JSON strings cannot hold raw line breaks, so only space between tokens changes.
+    """
+    return F.regexp_replace(_col(text), r"[\r\n]+", " ")
+
+
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path``: SQL null when absent, a VARIANT null for JSON null."""
     return F.try_variant_get(v, path, "variant")

@@ -296,11 +296,6 @@ def job_failure_alerts(job_events: DataFrame, job: str) -> DataFrame:
     )
 
 
-# Largest subscriber list fanned out through a broadcast; larger lists are joined
-# without a broadcast (the outbox is alerts x subscribers either way).
-MAX_BROADCAST_SUBSCRIBERS = 100_000
-
-
 def alert_outbox(job_alerts: DataFrame, transitions: DataFrame, subscribers: DataFrame) -> DataFrame:
     """One outbox row per alert and distinct email/SMS subscriber."""
     alerts = job_alerts.select(
@@ -318,6 +313,4 @@ def alert_outbox(job_alerts: DataFrame, transitions: DataFrame, subscribers: Dat
         .select("protocol", "endpoint")
         .distinct()
     )
-    if subs.count() <= MAX_BROADCAST_SUBSCRIBERS:
-        subs = F.broadcast(subs)
     return alerts.crossJoin(subs).select("ts", "kind", "subject", "state", "protocol", "endpoint")

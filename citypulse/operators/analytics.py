@@ -300,9 +300,13 @@ def daily_volume(readings: DataFrame, k: int = 30) -> DataFrame:
     """Newest ``k`` partition days: readings, distinct devices, estimated megabytes.
 
     The size estimate sums the length of each value written as text (Java's
-    shortest round-trip form) and divides by 1024 squared.
+    shortest round-trip form) and divides by 1024 squared. The newest days are found
+    from the partition columns first, so older partitions are not read.
     """
-    per_day = readings.groupBy("year", "month", "day").agg(
+    date = F.concat_ws("-", "year", "month", "day")
+    newest = readings.select(date.alias("date")).distinct().orderBy(F.desc("date")).limit(k)
+    oldest = newest.agg(F.min("date")).first()[0]
+    per_day = readings.filter(date >= F.lit(oldest or "")).groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.countDistinct("device_id").alias("unique_devices"),
         F.sum(F.length(F.col("metric_value").cast("string"))).alias("_chars"),

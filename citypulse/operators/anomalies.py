@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.numeric import round_half_away
 from citypulse.functions.timecols import instant, since
+from citypulse.sources.lake import materialize
 
 
 def _zscore_rows(scored: DataFrame, stats: DataFrame, threshold: float) -> DataFrame:
-    # Statistics hold one row per device type and metric; AQE measures that side
-    # at run time and broadcasts it, so the big side is never shuffled on these
-    # few (heavily skewed) keys. Null types never match an equi-join key.
+    # Statistics hold one row per device type and metric. They are written first, so
+    # the planner knows their size and broadcasts them from the start: the readings are
+    # never shuffled on these few, skewed keys. Null types never match an equi-join key.
+    stats = materialize(stats, "zscore-statistics")
     joined = scored.join(stats, ["device_type", "metric_name"], "inner")
     z = F.abs(F.col("metric_value") - F.col("_mean")) / F.col("_sd")
     return joined.filter((F.col("_sd") > 0) & (z > F.lit(float(threshold)))).withColumn("_z", z)
