@@ -37,7 +37,8 @@ def mark_copies(
     Texts are equal if they are identical after lower-casing A-Z only; null is
     equal to the empty text. The row with the largest ``key`` stays. Returns
     key, keep_id, group_size, kept, text_sha256; other columns of ``docs`` are
-    not read. Rows that repeat a key share its verdict. An empty table gives none.
+    not read. Rows that repeat a key and text share a verdict; a row without a key
+    stays only if none of its equals has one. An empty table gives none.
     """
     digests = materialize(
         docs.select(F.col(key), folded_sha256(F.col(text)).alias("text_sha256")), "text-digests"
@@ -60,11 +61,25 @@ def mark_copies(
             (F.max(key), F.count(F.lit(1))), ("keep_id", "group_size"), strict=True)]
     )
     return settled.unionByName(others).select(
-        key, "keep_id", "group_size", (F.col(key) == F.col("keep_id")).alias("kept"), "text_sha256"
+        key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows that ``mark_copies`` drops, columns unchanged."""
-    dropped = mark_copies(docs, key, text, **options).where(~F.col("kept")).select(key)
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each different text, columns unchanged.
+
+    It is the row that ``mark_copies`` keeps; of rows that repeat both key and text,
+    the first in order of their JSON form.
+    """
+    verdicts = materialize(
+        mark_copies(docs, key, text, **options).groupBy(F.col(key).alias("k"), F.col("text_sha256").alias("digest"))
+        .agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1"),
+        "copy-verdicts",
+    )
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("id"), folded_sha256(F.col(text)).alias("own"))
+    same = F.col("id").eqNullSafe(F.col("k")) & (F.col("own") == F.col("digest"))
+    repeated = (
+        rows.join(verdicts.where("kept"), same, "left_semi")
+        .groupBy("id", "own").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    )
+    return rows.join(verdicts, same, "left_anti").select("doc.*").union(repeated.select("doc.*"))

@@ -40,7 +40,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = workspace(spark, "web-archive")
     warc.write_archives(table(spark, root, "pages"), f"{folder}/streams")
     records = warc.read_archives(warc.normalise(spark, f"{folder}/streams", folder))
-    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"),

@@ -12,6 +12,7 @@ inside their shard only. Every random choice is a hash, so reruns agree.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,6 +116,7 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
 
     ``quotas`` has number (0, 1, ...) and quota. Shards get equal totals, give or
     take one, and the counts of the sources in them are multivariate hypergeometric.
+    Every sixth level is written, so that the plan stays small.
     """
     listed = F.array_sort(F.collect_list(F.struct("number", F.col("quota").cast("long").alias("quota"))))
     tree = quotas.agg(F.transform(listed, lambda x: x["quota"]).alias("q")).select(F.lit(0).cast("long").alias("shard"), "q")
@@ -139,22 +141,27 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
             .select("shard", F.posexplode(F.array("left", F.zip_with("q", "left", lambda a, b: a - b))).alias("side", "q"))
             .select((2 * F.col("shard") + F.col("side")).alias("shard"), "q")
         )
+        if level % 6 == 5:
+            tree = materialize(tree, "quota-tree")
     return tree.select("shard", F.posexplode("q").alias("number", "quota")).where("quota > 0")
 
 
 def place(
-    docs: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "source", levels: int = 6, **options
+    docs: DataFrame, sized: DataFrame, key: str = "doc_id", source: str = "source", shard_words: int = 2_000_000, **options
 ) -> DataFrame:
     """Say how often each document enters the mix, and in which shards.
 
     ``sized`` has key, source and size for the whole corpus. Returns ``docs``, which
     must have those columns too, with source_size, target and shards (array of int,
-    one entry a copy, empty if the mix leaves the document out). No source gives
-    more than half a document over or under its target, unless its largest document
-    straddles the cut. Null sources form a source; sizes of 0 take no words.
+    one entry a copy, empty if the mix leaves the document out). The number of shards
+    is a power of two, so that each holds at most about ``shard_words`` words. No source
+    gives more than half a document over or under its target, unless its largest
+    document straddles the cut. Null sources form a source; sizes of 0 take no words.
     """
     slim = sized.select(F.col(key).alias("key"), F.col(source).alias("source"), "size")
     sources = materialize(source_targets(slim, **options), "mix-sources")
+    words = sources.agg(F.sum("target")).first()[0] or 0
+    levels = math.ceil(math.log2(max(1, words / shard_words)))
     block = F.pmod(F.xxhash64(F.lit(SEED), F.lit("block"), "key"), "blocks")
     order = F.xxhash64(F.lit(SEED), F.lit("order"), "key")
 

@@ -133,7 +133,8 @@ def group_near_copies(
     component_id is the smallest key reachable over links, the own one included.
     ``blocks`` only sets the size of the buckets (5: a bucket per 2**25 bit
     patterns), never which links are found. Null and empty texts have fingerprint
-    0 and link like others. Other columns of ``docs`` are not read.
+    0 and link like others. Documents without a key take the component of those with
+    their fingerprint, or none. Other columns of ``docs`` are not read.
     """
 
     def prints(batches):
@@ -155,7 +156,7 @@ def group_near_copies(
 
     marked = materialize(docs.select(F.col(key).alias("id"), text).mapInArrow(prints, "id long, value long"), "fingerprints")
     nodes = marked.groupBy("value").agg(F.min("id").alias("node"))
-    filed = nodes.select("value", "node", F.explode(bucket_keys("value", blocks, radius)).alias("k")).select(
+    filed = nodes.where("node is not null").select("value", "node", F.explode(bucket_keys("value", blocks, radius)).alias("k")).select(
         "k.*", "value", "node"
     )
     # Buckets of one hold no link. Larger ones are dealt over shards of bounded size.
@@ -190,6 +191,11 @@ def _as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near copies, that with the smallest key."""
-    dropped = group_near_copies(docs, key, text, **options).where(F.col(key) != F.col("component_id"))
-    return docs.join(dropped.select(key), key, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near copies, that with the smallest key.
+
+    Rows that repeat a key, or have none, go or stay together: they go if all are copies.
+    """
+    copy = ~F.col(key).eqNullSafe(F.col("component_id"))
+    dropped = group_near_copies(docs, key, text, **options).groupBy(F.col(key).alias("k")).agg(F.bool_and(copy).alias("copy"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own"))
+    return rows.join(dropped.where("copy"), F.col("own").eqNullSafe(F.col("k")), "left_anti").select("doc.*")

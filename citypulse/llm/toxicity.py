@@ -91,8 +91,9 @@ def train(
 
     ``fairness`` weighs the squared change of a score when identity terms are
     swapped. Features need a likelihood-ratio statistic of ``significance``, and the
-    strongest ``max_features`` are kept. Rows without a label are left out; with no
-    labels at all, or with one only, every text gets the same score.
+    strongest ``max_features`` are kept. Rows without a label are left out. If all
+    labels are alike, every text gets the same score, which favours that label; without
+    any labels it rejects nothing.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.coalesce(F.col(text), F.lit("")).alias("t"), F.col(label).cast("int").alias("y")
@@ -116,7 +117,7 @@ def train(
     sample = materialize(rows.mapInArrow(extract, "y int, features array<long>, swapped array<long>"), "toxicity-sample")
     n, toxic = sample.agg(F.count("y"), F.coalesce(F.sum("y"), F.lit(0))).first()
     if toxic in (0, n):
-        return Model({}, float(np.log((toxic + 0.5) / (n - toxic + 0.5))))
+        return Model({}, float(np.log((toxic + 0.5) / (n - toxic + 1))))
     chosen = _telling(sample, n, toxic, significance, max_features)
     numbers = sorted(r.f for r in chosen.select("f").collect())
     kept = F.array(*map(F.lit, numbers)) if numbers else F.expr("cast(array() as array<bigint>)")

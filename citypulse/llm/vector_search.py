@@ -81,13 +81,13 @@ def nearest(
     the query's own. Components x become floor(scale * x). Returns query_id, rank,
     vec_id, score; ties go to the smaller id, and a query with fewer than ``k``
     candidates gets all. Vectors that are null or hold a null or non-finite component
-    take no part; only vectors of a query's length are its candidates. Shards of
+    take no part, nor do rows without a key; only vectors of a query's length are its candidates. Shards of
     about ``shard`` vectors meet batches of about ``batch`` queries in tasks of bounded
     size, and each hands on its best ``k`` only.
     """
     whole = F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double")))
     rows = materialize(
-        vectors.where(usable(vector)).select(
+        vectors.where(F.col(key).isNotNull() & usable(vector)).select(
             F.col(key).alias("id"), whole.alias("v"), F.size(vector).alias("n"), is_query.alias("asks")
         ), "search-vectors",
     )

@@ -41,10 +41,10 @@ def write_archives(
 
     Of pages with equal payloads of at least ``least_bytes``, that with the largest
     key is stored as a response; the others become revisit records that refer to it.
-    Null payloads count as empty, and null addresses are written as empty.
+    Null payloads count as empty, and null keys and addresses are written as empty.
     """
     rows = pages.select(
-        F.col(key).cast("string").alias("id"), F.col(key).alias("k"),
+        F.coalesce(F.col(key).cast("string"), F.lit("")).alias("id"), F.col(key).alias("k"),
         F.regexp_replace(F.coalesce(url, F.lit("")), r"[\r\n]+", " ").alias("url"), F.coalesce(payload, F.lit("")).alias("payload"),
     ).select("*", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload").cast("binary")).alias("digest"))
     repeated = materialize(
@@ -52,7 +52,7 @@ def write_archives(
         .agg(F.max("k").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "repeated-payloads",
     )
-    revisit = F.col("first").isNotNull() & (F.col("first") != F.col("k"))
+    revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("k"))
     length = F.when(revisit, 0).otherwise(F.col("bytes")).cast("string")
     header = F.concat_ws(
         END,

@@ -52,6 +52,14 @@ def test_no_pages(spark, tmp_path):
     assert read_archives(normalise(spark, f"file://{tmp_path}/s", f"file://{tmp_path}")).count() == 0
 
 
+def test_pages_without_key(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "same"), (7, "u", "same"), (None, "u", "own")], "page_id long, url string, html string")
+    write_archives(pages, f"file://{tmp_path}/s")
+    got = read_archives(normalise(spark, f"file://{tmp_path}/s", f"file://{tmp_path}")).select("record_id", "record_type", "refers_to").collect()
+    none, seven = "<urn:page:>", "<urn:page:7>"
+    assert set(map(tuple, got)) == {(none, "response", None), (none, "revisit", seven), (seven, "response", None)}
+
+
 def test_damaged_archive(spark, tmp_path):
     # Deliberately cut short.
     (tmp_path / "bad").mkdir()

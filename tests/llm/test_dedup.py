@@ -93,3 +93,17 @@ def test_repeated_rows_share_a_verdict(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "A b c d")], "doc_id long, text string")
     assert sorted(tuple(r)[:4] for r in mark_copies(docs).collect()) == [(1, 2, 3, False)] * 2 + [(2, 2, 3, True)]
     assert {r.component_id for r in group_near_copies(docs).collect()} == {1}
+
+
+def test_repeated_and_missing_keys_lose_no_text(spark):
+    docs = spark.createDataFrame(
+        [(1, "same text here", "a"), (1, "same text here", "a"), (1, "another one altogether", "a"), (2, "Same text here", "a"),
+         (2, "Same text here", "b"), (None, "same TEXT here", "a"), (None, "no key", "a"), (None, "no key", "a")],
+        "doc_id long, text string, k string",
+    )
+    marked = mark_copies(docs)
+    assert marked.count() == 8 and marked.where("kept is null").count() == 0
+    want = [(1, "another one altogether", "a"), (2, "Same text here", "a"), (None, "no key", "a")]
+    assert sorted(map(tuple, drop_copies(docs).collect()), key=str) == sorted(want, key=str)
+    assert group_near_copies(docs).count() == 8
+    assert {r.text for r in drop_near_copies(docs).collect()} == {"same text here", "another one altogether", "same TEXT here", "no key"}

@@ -73,6 +73,15 @@ def test_quotas_are_split_exactly_and_by_chance(spark):
     assert 25 < sum((n - mean) ** 2 for n in first) / 15 < 330
 
 
+def test_shards_grow_with_the_corpus(spark):
+    docs = corpus(spark).withColumn("size", count_words("text"))
+    placed = place(docs, docs, block_words=50, shard_words=100)
+    words = docs.agg(F.sum("size")).first()[0]
+    shards = placed.select(F.explode("shards").alias("s")).agg(F.countDistinct("s"), F.max("s")).first()
+    assert words / 100 <= shards[1] + 1 < 2 * words / 100
+    assert shards[0] > 32
+
+
 def test_nothing_to_mix(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix(none).count() == 0

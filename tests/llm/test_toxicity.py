@@ -52,4 +52,5 @@ def test_odd_texts_and_labels(spark, labelled):
     got = scores(spark, train(labelled.union(spark.createDataFrame([(None, 0), ("a", None)], labelled.schema))), odd)
     assert all(0 <= s < 0.5 for s in got)
     none = train(labelled.limit(0))
-    assert len(set(scores(spark, none, odd))) == 1
+    (same,) = set(scores(spark, none, odd))
+    assert same < 0.5

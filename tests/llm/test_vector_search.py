@@ -11,10 +11,10 @@ def test_equals_brute_force(spark):
     draw = random.Random(5)
     rows = [(i, [draw.choice([-1.5, -0.26, 0.0, 0.1, 0.77]) for _ in range(6)]) for i in range(400)]
     rows += [(400 + i, rows[50][1]) for i in range(30)]
-    rows += [(1000, None), (1050, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (1100, [math.nan] * 6), (1150, [math.inf] * 6), (1200, [1.0, 2.0]), (1201, [3.0, 1.0]), (1250, [])]
+    rows += [(1000, None), (1050, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (1100, [math.nan] * 6), (1150, [math.inf] * 6), (1200, [1.0, 2.0]), (1201, [3.0, 1.0]), (1250, []), (None, [1.0] * 6)]
     vectors = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, score int")
     whole = {i: [math.floor(256 * x) for x in v] for i, v in
-             ((r.vec_id, r.embedding) for r in vectors.collect()) if v and all(x is not None and math.isfinite(x) for x in v)}
+             ((r.vec_id, r.embedding) for r in vectors.collect()) if i is not None and v and all(x is not None and math.isfinite(x) for x in v)}
     want = set()
     for q in (i for i in whole if i % 50 == 0):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
