@@ -36,6 +36,7 @@ IDENTITY_TERMS = {
     "status": ["immigrants", "refugees", "citizens", "foreigners"],
     "ability": ["deaf", "blind", "disabled", "autistic"],
 }
+AT_ONCE = 200  # texts whose features a task holds as Python numbers
 EDGES = " \t\r\n.,;:!?\"'()[]{}<>|*#_-"
 NEXT_TERM = {t: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS.values() for i, t in enumerate(terms)}
 
@@ -76,7 +77,7 @@ class Model:
                     known[w] = frozenset(weights.keys() & word_features(w))
                 found = frozenset().union(*map(known.__getitem__, words))
                 logits.append(bias + sum(weights[f] for f in sorted(found)))
-                if len(known) > 500_000:
+                if len(known) > 100_000:
                     known.clear()
             return pd.Series(1 / (1 + np.exp(-np.clip(logits, -500, 500))), dtype="float64")
 
@@ -104,7 +105,7 @@ def train(
         rows = rows.where(drawn < int(1_000_000 * max_rows / total))
 
     def extract(batches):
-        for b in batches:
+        for b in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
             texts = b.column(0).to_pylist()
             plain = [sorted(features(t)) for t in texts]
             other = [sorted(features(t, swapped=True)) for t in texts]
