@@ -78,8 +78,11 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **opti
     )
     rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("id"), folded_sha256(F.col(text)).alias("own"))
     same = F.col("id").eqNullSafe(F.col("k")) & (F.col("own") == F.col("digest"))
+    single = rows.join(verdicts, same, "left_anti").select("doc.*")
+    if verdicts.where("kept").isEmpty():  # no row repeats another's key and text
+        return single
     repeated = (
         rows.join(verdicts.where("kept"), same, "left_semi")
         .groupBy("id", "own").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
     )
-    return rows.join(verdicts, same, "left_anti").select("doc.*").union(repeated.select("doc.*"))
+    return single.union(repeated.select("doc.*"))
