@@ -33,11 +33,11 @@ def load(path: str) -> str:
         return f.read()
 
 
-def encoder(definition: str) -> "WordEncoder":
+def encoder(definition: str, capacity: int = 700_000) -> "WordEncoder":
     """The encoder of this Python worker for ``definition``, kept between tasks."""
     name = hashlib.sha256(definition.encode()).hexdigest()
     if name not in _encoders:
-        _encoders[name] = WordEncoder(definition)
+        _encoders[name] = WordEncoder(definition, capacity)
     return _encoders[name]
 
 
@@ -47,7 +47,7 @@ class WordEncoder:
     ``capacity`` bounds each table of known parts; a full table starts anew.
     """
 
-    def __init__(self, definition: str, capacity: int = 700_000):
+    def __init__(self, definition: str, capacity: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -79,7 +79,7 @@ def pack(
     definition = load(tokenizer)
 
     def packed(batches):
-        encode = encoder(definition)
+        encode = encoder(definition, capacity=300_000)
         end = np.array([end_id], "<u4").tobytes()
         # Room for 2**33 sequences of each task.
         sequence = TaskContext.get().partitionId() << 33
