@@ -3,6 +3,7 @@
 * ``export_result``     a saved query's result as a headered CSV file
 * ``materialize``       a result written once to the shared folder and read back
 * ``write_processed``   the processed table: Snappy Parquet by event date
+* ``append_once``       files added to a partitioned table exactly once
 * ``register_tables``   the database and both external tables, described
 * ``recover_partitions`` new date folders made visible in the catalog
 * ``lake_audit``        both zones hold data and both tables exist
@@ -11,6 +12,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +78,29 @@ def write_processed(
     )
 
 
+def append_once(spark: SparkSession, write: Callable[[str], None], staged: str, target: str) -> None:
+    """Append files to the date folders of ``target`` exactly once, even if repeated after a stop.
+
+    ``write`` fills the folder ``staged``, laid out like ``target``; the finished files
+    are then moved. A repeated call writes only if the first did not finish writing,
+    and moves what has not moved yet.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(staged)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path(staged, "_SUCCESS")):
+        write(staged)
+    listed, found = files.listFiles(root, True), []
+    while listed.hasNext():
+        found.append(listed.next().getPath())
+    for file in (f for f in found if not f.getName().startswith(("_", "."))):
+        below = file.getParent().toUri().getPath().removeprefix(root.toUri().getPath()).strip("/")
+        folder = path(target, below)
+        files.mkdirs(folder)
+        if not files.rename(file, path(folder, file.getName())):
+            raise OSError(f"cannot move {file} to {folder}")
+
+
 def read_processed(spark: SparkSession, path: str, day: str | None = None) -> DataFrame:
     """The processed table at ``path``, optionally one event day (``yyyy-MM-dd``).
 

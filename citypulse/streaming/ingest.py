@@ -10,14 +10,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators import ingest
 from citypulse.schemas import PARTITION_COLUMNS
-from citypulse.streaming.runner import batch_folder, per_batch, to_files
+from citypulse.sources.lake import append_once
+from citypulse.streaming.runner import batch_folder, per_batch
 
 log = logging.getLogger(__name__)
 
@@ -48,47 +50,67 @@ def ingest_requests(requests: DataFrame, out: str, checkpoint: str) -> None:
     per_batch(requests, handle, checkpoint, name=None)
 
 
-# Redelivered records arrive within the stream's retention, 24 hours.
-REDELIVERY_WINDOW = "24 hours"
+LANDING_LOG = (
+    "sequence_number bigint, partition_key string, line string, reject_reason string, arrived_at timestamp, "
+    "batch_id bigint, year string, month string, day string, batch string"
+)
 
 
-def landed(records: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Stream records deduplicated by sequence number and decoded for landing.
+def land_batch(records: DataFrame, batch_id: int, batch: str, raw_root: str, log_root: str, staging: str) -> int:
+    """Land the records of one micro-batch that no other batch has landed; returns their number.
 
-    Deduplication keeps state only for ``redelivery_window`` of arrival time.
+    Copies of a record share its arrival time, so only the landing log of the arrival
+    days in this batch is searched for them, however old these days are. ``batch``
+    names the batch in the log, where a replay replaces its entries; the raw files
+    go through a folder of ``staging`` and are added once.
     """
-    unique = records.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(
-        ["sequence_number"]
+    spark = records.sparkSession
+    rows = ingest.land_records(records.dropDuplicates(["sequence_number"]), clock="arrived_at")
+    day = F.concat_ws("-", *PARTITION_COLUMNS)
+    days = [r.d for r in rows.select(day.alias("d")).distinct().collect()]
+    earlier = landing_log(spark, log_root).where(day.isin(days) & (F.col("batch") != batch))
+    fresh = rows.join(earlier, "sequence_number", "left_anti")
+    (
+        fresh.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "batch": F.lit(batch)})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS, "batch")
+        .parquet(log_root)
     )
-    return ingest.land_records(unique, clock="arrived_at")
+    lines = landing_log(spark, log_root).where(
+        day.isin(days) & (F.col("batch") == batch) & F.col("reject_reason").isNull()
+    )
+    by_day = lines.select("line", *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
+    append_once(
+        spark,
+        lambda folder: by_day.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).text(folder),
+        f"{staging}/{batch}",
+        raw_root,
+    )
+    return lines.count()
 
 
 def land_raw(records: DataFrame, raw_root: str, log_root: str, checkpoint: str) -> None:
     """Append decoded records as JSON lines under ``raw_root/year=/month=/day=``.
 
-    Two queries share the same deterministic plan: the raw zone is a text file
-    sink (exactly once through its metadata log); the landing log, written per
-    micro-batch, holds every record with its line or reject reason and batch id.
+    Every record lands once, however late it comes and however often it is delivered.
+    The landing log holds every record with its line or reject reason and batch id.
     """
-    rows = landed(records)
-    to_files(
-        rows.filter(F.col("reject_reason").isNull()).select("line", *PARTITION_COLUMNS),
-        raw_root,
-        f"{checkpoint}/raw",
-        fmt="text",
-        partition_by=PARTITION_COLUMNS,
-    )
+    run = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+    # An empty log for the first batch to search.
+    records.sparkSession.createDataFrame([], LANDING_LOG).write.mode("append").partitionBy(
+        *PARTITION_COLUMNS, "batch"
+    ).parquet(log_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        entries.write.mode("overwrite").parquet(batch_folder(log_root, batch_id))
-        log.info("[processor] batch %s landed", batch_id)
+        written = land_batch(batch, batch_id, f"{run}-{batch_id}", raw_root, log_root, f"{checkpoint}/staged")
+        log.info("[processor] %d records written to raw/telemetry/", written)
 
-    per_batch(landed(records), handle, f"{checkpoint}/log")
+    per_batch(records, handle, f"{checkpoint}/stream")
 
 
-def landing_log(spark, log_root: str) -> DataFrame:
-    return spark.read.parquet(log_root)
+def landing_log(spark: SparkSession, log_root: str) -> DataFrame:
+    return spark.read.schema(LANDING_LOG).parquet(log_root)
 
 
 def batch_report(log: DataFrame) -> DataFrame:

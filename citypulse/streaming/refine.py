@@ -3,9 +3,9 @@
 The raw zone is read as a stream of text files (the file source's log records
 which files were processed, so a rerun or a restart never takes a file twice).
 Each micro-batch is refined and appended to its event-date partitions of the
-existing table; existing rows are never rewritten or deduplicated. A marker per
-committed batch keeps a batch that is replayed after a failure from appending
-again once its write had completed.
+existing table; existing rows are never rewritten or deduplicated. A batch is
+written to a folder of its own first and its files are then moved, so a batch
+that is replayed after a stop at any point appends its rows once.
 """
 
 from __future__ import annotations
@@ -48,25 +48,16 @@ def refine_incremental(
     if any(q.name == name for q in spark.streams.active):
         raise RuntimeError(f"an incremental refine on {checkpoint} is already running")
     reports: list[dict[str, int]] = []
-    markers = f"{checkpoint}/committed"
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def committed(batch_id: int) -> bool:
-        path = hadoop.Path(f"{markers}/{batch_id}")
-        return path.getFileSystem(conf).exists(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if committed(batch_id):
-            return
-        counts = refine.QualityCounts()
-        lake.write_processed(refine.refine(batch, counts), processed_path)
-        report = counts.report()
-        reports.append(report)
-        log.info("refine batch %s: %s", batch_id, report)
-        spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("overwrite").parquet(
-            f"{markers}/{batch_id}"
-        )
+        def write(folder: str) -> None:
+            counts = refine.QualityCounts()
+            lake.write_processed(refine.refine(batch, counts), folder, mode="overwrite")
+            report = counts.report()
+            reports.append(report)
+            log.info("refine batch %s: %s", batch_id, report)
+
+        lake.append_once(spark, write, f"{checkpoint}/staged/{batch_id}", processed_path)
 
     per_batch(
         raw_file_stream(spark, raw_root, max_files_per_trigger), handle, f"{checkpoint}/stream", name=name
