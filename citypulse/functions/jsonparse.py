@@ -13,7 +13,7 @@ special value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marker put in front of quoted non-finite number tokens.
@@ -153,3 +153,13 @@ def set_if_absent(obj_text: Column, present: Column, key: str, value_text: Colum
         F.concat(body, F.lit(", "), entry)
     )
     return F.when(present, obj_text).otherwise(added)
+
+
+def parse_once(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with the parsed object of each row in ``_v``, computed once however many fields are read.
+
+    Later filters would otherwise be moved below the parse and repeat it for each
+    predicate; the non-deterministic partition id, which a filter uses, holds them above.
+    """
+    parsed = df.withColumns({"_v": parse_object(text), "_barrier": F.spark_partition_id()})
+    return parsed.filter(F.col("_barrier") >= 0)

@@ -266,7 +266,7 @@ def alarm_status(states: DataFrame) -> DataFrame:
 
 def job_failure_alerts(job_events: DataFrame, job: str) -> DataFrame:
     """Alert text for each state change of ``job`` into FAILED, TIMEOUT or STOPPED."""
-    v = J.parse_object("body")
+    v = F.col("_v")
     source = J.text_of(v, "$.source")
     detail_type = J.text_of(v, "$['detail-type']")
     job_name = J.text_of(v, "$.detail.jobName")
@@ -278,7 +278,7 @@ def job_failure_alerts(job_events: DataFrame, job: str) -> DataFrame:
         & J.is_text(J.field(v, "$.detail.jobName"))
         & J.is_text(J.field(v, "$.detail.state"))
     )
-    parsed = job_events.select("ts", source.alias("_source"), detail_type.alias("_type"),
+    parsed = J.parse_once(job_events, "body").select("ts", source.alias("_source"), detail_type.alias("_type"),
                                job_name.alias("job_name"), state.alias("state"),
                                started.alias("_started"), typed.alias("_typed"))
     matched = parsed.filter(

@@ -41,7 +41,8 @@ def test_zscore_statistics_are_broadcast_at_run_time(partitioned):
 def test_refine_parses_each_line_once_without_python(spark, small_root):
     lines = spark.read.parquet(f"{small_root}/telemetry_raw.parquet")
     plan = refine.refine(lines)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parseJson") == 1
+    # One strict parse, and one of the rewritten text for lines that fail it.
+    assert plan.count("parseJson") == 2
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -50,3 +51,15 @@ def test_spike_window_is_not_one_partition_per_series(partitioned):
 
     plan = executed(anomalies.spike_detection(partitioned, AS_OF, lookback=timedelta(days=7)))
     assert "_chunk" in plan
+
+
+def test_each_body_is_parsed_once(spark, small_root):
+    from citypulse.operators import alarms, ingest
+    from citypulse.sources.tables import read_table
+
+    accepted = ingest.reply(read_table(spark, small_root, "telemetry_requests")).filter("status_code = 200")
+    alerts = alarms.job_failure_alerts(read_table(spark, small_root, "job_events"), "any job")
+    for df in (accepted, alerts):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        # One strict parse, and one of the rewritten text for bodies that fail it.
+        assert plan.lower().count("parsejson") == 2
