@@ -1,54 +1,84 @@
 """Continuous monitoring: period series, log counts, alarms and job alerts.
 
-Data points carry event time ``ts``; a watermark closes periods and each
-period is emitted once, when it closes. Rows with a null ``source`` are clock
-ticks: they advance event time (for example at the end of a replay, or from a
-heartbeat while a service is silent) and are otherwise ignored. Ticks of
-``ops_metrics`` carry a non-null value so that value filters, which Spark may
-evaluate before the watermark, keep them.
+Each micro-batch is condensed to a few rows a period, which go into a folder of their
+own; a replayed batch overwrites its folder, so a restart neither loses nor repeats a
+point. Values are formed from the rows of all batches. Points may therefore come in any
+order and however late: one that comes after its period was reported corrects it.
+
+Each job consumes what has arrived and returns the periods that are over at ``until``.
+A running service passes the current time, so a silent hour shows without any further
+point. Without it the input has ended, and every period is over.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from decimal import Decimal
+from functools import reduce
+from math import gcd
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from citypulse.functions.timecols import floor_to_period, instant, ts_lit
 from citypulse.operators import alarms, monitoring
+from citypulse.sources.lake import materialize
+from citypulse.streaming.runner import batch_folder, per_batch
 
-DEFAULT_DELAY = "10 minutes"
+SERIES = ["period_start", "source", "metric"]
 
 
-def _data(stream: DataFrame, delay: str) -> DataFrame:
-    """Watermarked data points with clock ticks removed after the watermark saw them.
+def _condensed(stream: DataFrame, condense: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Consume what has arrived; the condensed rows of all batches so far, kept under ``folder``."""
+    spark, parts = stream.sparkSession, f"{folder}/parts"
 
-    Spark pushes filters below the watermark unless they name the event-time
-    column; the tick filter names ``ts`` so ticks still move event time.
-    """
-    return stream.withWatermark("ts", delay).filter(
-        F.col("source").isNotNull() | F.col("ts").isNull()
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        condense(batch).write.mode("overwrite").parquet(batch_folder(parts, batch_id))
+
+    # An empty part, for a stream that has brought nothing yet.
+    handle(spark.createDataFrame([], stream.schema), -1)
+    per_batch(stream, handle, f"{folder}/checkpoint")
+    return spark.read.parquet(parts).drop("batch")
+
+
+def _over(rows: DataFrame, period: int, until: datetime | str | None) -> DataFrame:
+    """Rows of periods that have ended at ``until``."""
+    if until is None:
+        return rows
+    return rows.where(F.col("period_start") <= ts_lit(instant(until) - timedelta(seconds=period)))
 
 
-def metric_sum(stream: DataFrame, period: int = 300, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Per source, metric and period: sum of non-null values, emitted when the period closes."""
-    return monitoring.metric_sum(_data(stream, delay), period)
+def metric_sum(stream: DataFrame, folder: str, period: int = 300, until: datetime | str | None = None) -> DataFrame:
+    """Per source, metric and period: sum of non-null values."""
+    parts = _condensed(stream, lambda batch: monitoring.metric_sum(batch, period), folder)
+    return _over(parts.groupBy(*SERIES).agg(F.sum("value").alias("value")), period, until)
 
 
 def metric_percentile(
-    stream: DataFrame, period: int = 300, p: float = 0.99, delay: str = DEFAULT_DELAY
+    stream: DataFrame, folder: str, period: int = 300, p: float = 0.99, until: datetime | str | None = None
 ) -> DataFrame:
-    """Per source, metric and period: exact nearest-rank percentile, emitted when closed."""
-    return monitoring.metric_percentile(_data(stream, delay), period, p)
+    """Per source, metric and period: exact nearest-rank percentile, from counts of equal values."""
 
+    def counts(batch: DataFrame) -> DataFrame:
+        start = floor_to_period("ts", period * 1_000_000).alias("period_start")
+        return batch.where("ts is not null and value is not null").groupBy(start, "source", "metric", "value").count()
 
-def log_error_counts(stream: DataFrame, period: int = 300, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Per function and period: lines containing ERROR, emitted when the period closes."""
-    return monitoring.log_error_counts(_data(stream, delay), period)
+    series = Window.partitionBy(*SERIES)
+    ranked = _condensed(stream, counts, folder).select(
+        *SERIES, "value",
+        F.sum("count").over(series.orderBy("value")).alias("reached"),
+        F.ceil(F.lit(Decimal(str(p))) * F.sum("count").over(series)).alias("rank"),
+    )
+    return _over(ranked.where("reached >= rank").groupBy(*SERIES).agg(F.min("value").alias("value")), period, until)
+
+
+def log_error_counts(
+    stream: DataFrame, folder: str, period: int = 300, until: datetime | str | None = None
+) -> DataFrame:
+    """Per function and period: lines containing ERROR."""
+    parts = _condensed(stream, lambda batch: monitoring.log_error_counts(batch, period), folder)
+    return _over(parts.groupBy("period_start", "source").agg(F.sum("value").alias("value")), period, until)
 
 
 def job_failure_alerts(stream: DataFrame, job: str) -> DataFrame:
@@ -56,111 +86,49 @@ def job_failure_alerts(stream: DataFrame, job: str) -> DataFrame:
     return alarms.job_failure_alerts(stream, job)
 
 
-STATE_ROWS = (
-    "alarm string, period_start timestamp, period_seconds int, value double, state string, "
-    "from_state string"
-)
-_STATE = "first_us long, max_us long, last_us long, chain int, last_state string, open string"
-
-
-def _rules(rules) -> dict[str, alarms.AlarmRule]:
-    return {r.name: r for r in rules}
-
-
-def _statistic(rule: alarms.AlarmRule, values: list[float]) -> float | None:
-    if not values:
-        return None
-    if rule.statistic == "sum":
-        return float(sum(values))
-    ordered = sorted(values)
-    rank = -(-99 * len(ordered) // 100)  # ceil(0.99 * n) in integers
-    return float(ordered[max(rank, 1) - 1])
-
-
-def _breaches(rule: alarms.AlarmRule, value: float | None) -> bool:
-    if value is None:
-        return rule.missing_breaches
-    return value > rule.threshold if rule.above else value < rule.threshold
-
-
-def _evaluator(rules):
-    by_name = _rules(rules)
-
-    def evaluate(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        rule = by_name[key[0]]
-        step = rule.period * 1_000_000
-        if state.exists:
-            first, top, last, chain, last_state, open_json = state.get
-            pending = {int(k): v for k, v in json.loads(open_json).items()}
-        else:
-            first = top = last = None
-            chain, last_state, pending = 0, "OK", {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = pdf["ts_us"] - pdf["ts_us"] % step
-            lo, hi = int(starts.min()), int(starts.max())
-            first = lo if first is None else min(first, lo)
-            top = hi if top is None else max(top, hi)
-            fresh = pdf.assign(start=starts)
-            fresh = fresh[fresh["value"].notna() & ((last is None) | (fresh["start"] > (last or 0)))]
-            by_period = fresh.groupby("start")["value"]
-            if rule.statistic == "sum":
-                # Sums merge: keep one partial sum per open period.
-                for start, total in by_period.sum().items():
-                    pending[int(start)] = [sum(pending.get(int(start), [])) + float(total)]
-            else:
-                for start, values in by_period:
-                    pending.setdefault(int(start), []).extend(float(x) for x in values)
-        watermark = state.getCurrentWatermarkMs() * 1000
-        rows = []
-        period = first if last is None else last + step
-        while period is not None and top is not None and period <= top and period + step <= watermark:
-            value = _statistic(rule, pending.pop(period, []))
-            chain = chain + 1 if _breaches(rule, value) else 0
-            current = "ALARM" if chain >= rule.periods else "OK"
-            rows.append((rule.name, period, rule.period, value, current, last_state))
-            last_state, last = current, period
-            period += step
-        if first is not None:
-            state.update((first, top, last, chain, last_state, json.dumps(pending)))
-            following = (first if last is None else last + step) + step
-            state.setTimeoutTimestamp(max(following // 1000, state.getCurrentWatermarkMs() + 1))
-        if rows:
-            out = pd.DataFrame(
-                rows,
-                columns=["alarm", "period_us", "period_seconds", "value", "state", "from_state"],
-            )
-            out["period_start"] = pd.to_datetime(out["period_us"], unit="us")
-            yield out[["alarm", "period_start", "period_seconds", "value", "state", "from_state"]]
-
-    return evaluate
-
-
-def alarm_states(stream: DataFrame, rules=alarms.ALL_ALARMS, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Alarm state rows, one per alarm and period, emitted once each period closes.
-
-    Every data point is routed to every alarm (its value only to the alarm of
-    its metric) so each alarm's period grid spans all data; state per alarm
-    holds the open periods, the last emitted period and the current run of
-    breaches. ``from_state`` is the previous period's state ('OK' first).
+def condense_points(points: DataFrame, rules=alarms.ALL_ALARMS) -> DataFrame:
+    """Fewer data points on which ``rules`` evaluate alike.
+
+    Every metric becomes one sum for each stretch of time that divides all alarm periods;
+    only points of which an alarm needs a percentile stay as they are.
     """
-    routes = [
-        F.struct(
-            F.lit(rule.name).alias("alarm"),
-            F.when(
-                (F.col("source") == rule.source) & (F.col("metric") == rule.metric), F.col("value")
-            ).alias("value"),
-        )
-        for rule in rules
-    ]
-    points = (
-        _data(stream, delay)
-        .select("ts", F.explode(F.array(*routes)).alias("r"))
-        .select("ts", F.unix_micros("ts").alias("ts_us"), "r.alarm", "r.value")
-    )
-    return points.groupBy("alarm").applyInPandasWithState(
-        _evaluator(rules), STATE_ROWS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    whole = F.lit(False)
+    for rule in rules:
+        if rule.statistic != "sum":
+            whole = whole | (F.col("source").eqNullSafe(rule.source) & F.col("metric").eqNullSafe(rule.metric))
+    stretch = reduce(gcd, (rule.period for rule in rules)) * 1_000_000
+    sums = points.where(~whole).groupBy(floor_to_period("ts", stretch).alias("ts"), "source", "metric").agg(
+        F.sum("value").alias("value")
     )
+    return sums.unionByName(points.where(whole).select(*sums.columns))
+
+
+def alarm_states(
+    stream: DataFrame, folder: str, rules=alarms.ALL_ALARMS, until: datetime | str | None = None
+) -> DataFrame:
+    """State history of ``rules``: alarm, period_start, period_seconds, value, state."""
+    points = _condensed(stream, lambda batch: condense_points(batch, rules), folder)
+    span = alarms.data_span(points)
+    if until is None or span is None:
+        return alarms.evaluate(points, rules, span)
+    now = int(instant(until).timestamp()) * 1_000_000
+    ended = F.unix_micros("period_start") + F.col("period_seconds").cast("bigint") * 1_000_000 <= now
+    return alarms.evaluate(points, rules, (span[0], now)).where(ended)
+
+
+def alarm_notices(
+    stream: DataFrame, folder: str, rules=alarms.ALL_ALARMS, until: datetime | str | None = None
+) -> DataFrame:
+    """Notified state changes, each added once to the log under ``folder``; returns the log.
+
+    A change that a late point undoes stays in the log, as its notice has been sent.
+    """
+    spark, log = stream.sparkSession, f"{folder}/notices"
+    states = materialize(alarm_states(stream, folder, rules, until), "alarm-states")
+    changes = alarms.alarm_transitions(states, rules)
+    changes.limit(0).write.mode("append").parquet(log)
+    sent = spark.read.parquet(log)
+    changes.join(sent, ["alarm", "period_start", "to_state"], "left_anti").select(*sent.columns).write.mode(
+        "append"
+    ).parquet(log)
+    return spark.read.parquet(log)
