@@ -3,9 +3,12 @@
     python -m citypulse list
     python -m citypulse district_stats /data/telemetry
     python -m citypulse zscore_anomalies /data/telemetry --out /data/results/zscore --format csv
+    python -m citypulse hourly_volume /data/telemetry --as-of now --set lookback=6
+    python -m citypulse refine_new_files /data/raw --set processed_path=/data/processed --set table=telemetry.readings
 
 ``root`` holds the tables as ``<name>.parquet``. Without ``--out`` the first
 rows are printed; with it the whole result is written (Parquet by default).
+``--set`` gives parameters of the job or its operator; a lookback is in hours.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +35,21 @@ def jobs() -> dict:
     return found
 
 
+def option(text: str) -> tuple[str, object]:
+    """A parameter from ``name=value``; numbers are recognised, a lookback is in hours."""
+    name, given, value = text.partition("=")
+    if not given:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value")
+    if name == "lookback":
+        return name, timedelta(hours=float(value))
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m citypulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, or 'list'")
@@ -38,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the whole result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--as-of", help="reporting time of a report in UTC, or 'now'")
+    parser.add_argument("--set", type=option, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -48,7 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.root:
         parser.error(f"unknown job or missing root; try 'list' ({len(available)} jobs)")
     spark = SparkSession.builder.appName(f"citypulse-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.root)
+    options = dict(args.set)
+    if args.as_of:
+        options["as_of"] = datetime.now(timezone.utc) if args.as_of == "now" else args.as_of
+    result = available[args.job](spark, args.root, **options)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

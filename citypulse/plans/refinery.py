@@ -19,6 +19,7 @@ from citypulse.session import workspace
 from citypulse.sources import lake
 from citypulse.sources.tables import read_table
 from citypulse.streaming import ingest as stream_ingest
+from citypulse.streaming.refine import refine_incremental
 from citypulse.streaming.runner import read_stream
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,19 @@ def refine_raw(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_processed(spark, out)
 
 
+def refine_new_files(spark: SparkSession, root: str, processed_path: str, table: str) -> DataFrame:
+    """Refine raw files under ``root`` that no earlier run has seen into a standing table.
+
+    ``root`` holds JSON lines under ``year=/month=/day=``. Readings are appended to the
+    files in ``processed_path``, which ``table`` (database.name) makes available to queries.
+    Progress is kept beside them, in a folder ending in ``_progress``.
+    """
+    refine_incremental(spark, root, processed_path, f"{processed_path.rstrip('/')}_progress")
+    lake.register_processed(spark, table, processed_path)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def refine_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The data-quality counts of one refine run, observed during its write."""
     out = f"{workspace(spark, 'refine')}/processed"

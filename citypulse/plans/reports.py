@@ -1,8 +1,11 @@
-"""Report jobs over the processed readings (``telemetry_readings`` under ``root``)."""
+"""Report jobs over the processed readings (``telemetry_readings`` under ``root``).
+
+``as_of`` is the reporting time; further options go to the operator of the same name.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,79 +14,81 @@ from citypulse.plans.defaults import AS_OF, DAILY_AVERAGE_DAY
 from citypulse.sources.lake import saved_query
 from citypulse.sources.tables import readings
 
+When = datetime | str
+
 
-def device_overview(spark: SparkSession, root: str) -> DataFrame:
+def device_overview(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Per device type in today's partition: distinct devices, readings and latest reading time."""
-    return analytics.device_overview(readings(spark, root), AS_OF)
+    return analytics.device_overview(readings(spark, root), as_of, **options)
 
 
-def device_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Saved query: kept as CSV in the results location and returned."""
-    return saved_query(analytics.device_summary(readings(spark, root), AS_OF), "device_summary")
+def device_summary(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
+    """Saved query: kept as CSV in the results folder and returned."""
+    return saved_query(analytics.device_summary(readings(spark, root), as_of, **options), "device_summary")
 
 
-def stale_devices(spark: SparkSession, root: str) -> DataFrame:
+def stale_devices(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Device, type and district groups silent for more than 30 minutes before the reporting time."""
-    return analytics.stale_devices(readings(spark, root), AS_OF)
+    return analytics.stale_devices(readings(spark, root), as_of, **options)
 
 
-def district_stats(spark: SparkSession, root: str) -> DataFrame:
+def district_stats(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Per district, device type and metric over the last seven days: mean, min, max and count."""
-    return analytics.district_stats(readings(spark, root), AS_OF)
+    return analytics.district_stats(readings(spark, root), as_of, **options)
 
 
-def district_heatmap(spark: SparkSession, root: str) -> DataFrame:
-    """Saved query: kept as CSV in the results location and returned."""
+def district_heatmap(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
+    """Saved query: kept as CSV in the results folder and returned."""
     return saved_query(
-        analytics.district_heatmap(readings(spark, root), AS_OF), "district_heatmap"
+        analytics.district_heatmap(readings(spark, root), as_of, **options), "district_heatmap"
     )
 
 
-def top_districts(spark: SparkSession, root: str) -> DataFrame:
+def top_districts(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """The five districts with the highest mean temperature this year."""
-    return analytics.top_districts(readings(spark, root), AS_OF)
+    return analytics.top_districts(readings(spark, root), as_of, **options)
 
 
-def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
+def hourly_volume(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Readings per event hour and device type over the last 24 hours."""
-    return analytics.hourly_volume(readings(spark, root), AS_OF)
+    return analytics.hourly_volume(readings(spark, root), as_of, **options)
 
 
-def bucket_average(spark: SparkSession, root: str) -> DataFrame:
+def bucket_average(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Mean and count per metric in 15-minute buckets over the last six hours."""
-    return analytics.bucket_average(readings(spark, root), AS_OF)
+    return analytics.bucket_average(readings(spark, root), as_of, **options)
 
 
-def day_over_day(spark: SparkSession, root: str) -> DataFrame:
+def day_over_day(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Hourly mean CO2 today against the same hour yesterday."""
-    return analytics.day_over_day(readings(spark, root), AS_OF)
+    return analytics.day_over_day(readings(spark, root), as_of, **options)
 
 
-def processing_latency(spark: SparkSession, root: str) -> DataFrame:
+def processing_latency(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Per event hour over the last 48 hours: readings, devices, mean and max processing seconds."""
-    return analytics.processing_latency(readings(spark, root), AS_OF)
+    return analytics.processing_latency(readings(spark, root), as_of, **options)
 
 
-def processing_health(spark: SparkSession, root: str) -> DataFrame:
-    """Saved query: kept as CSV in the results location and returned."""
+def processing_health(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
+    """Saved query: kept as CSV in the results folder and returned."""
     return saved_query(
-        analytics.processing_health(readings(spark, root), AS_OF), "processing_health"
+        analytics.processing_health(readings(spark, root), as_of, **options), "processing_health"
     )
 
 
-def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+def coverage_gaps(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Hourly coverage grid of the last seven days, with the counted range starting at the reporting time."""
-    return analytics.coverage_gaps(readings(spark, root), AS_OF)
+    return analytics.coverage_gaps(readings(spark, root), as_of, **options)
 
 
-def coverage_gaps_aligned(spark: SparkSession, root: str) -> DataFrame:
+def coverage_gaps_aligned(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Hourly coverage grid of the last seven days where only real gaps read MISSING."""
-    return analytics.coverage_gaps_aligned(readings(spark, root), AS_OF)
+    return analytics.coverage_gaps_aligned(readings(spark, root), as_of, **options)
 
 
-def daily_volume(spark: SparkSession, root: str) -> DataFrame:
+def daily_volume(spark: SparkSession, root: str, **options) -> DataFrame:
     """The newest 30 days: readings, distinct devices and estimated megabytes per day."""
-    return analytics.daily_volume(readings(spark, root))
+    return analytics.daily_volume(readings(spark, root), **options)
 
 
 def daily_volume_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -101,26 +106,26 @@ def device_daily_average(spark: SparkSession, root: str) -> DataFrame:
     return analytics.device_daily_average(readings(spark, root), DAILY_AVERAGE_DAY)
 
 
-def zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
+def zscore_anomalies(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Readings of the last 24 hours more than two standard deviations from their type and metric mean."""
-    return anomalies.zscore_anomalies(readings(spark, root), AS_OF)
+    return anomalies.zscore_anomalies(readings(spark, root), as_of, **options)
 
 
-def zscore_year_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """Saved query: kept as CSV in the results location and returned."""
+def zscore_year_baseline(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
+    """Saved query: kept as CSV in the results folder and returned."""
     return saved_query(
-        anomalies.zscore_year_baseline(readings(spark, root), AS_OF), "zscore_year_baseline"
+        anomalies.zscore_year_baseline(readings(spark, root), as_of, **options), "zscore_year_baseline"
     )
 
 
-def spike_detection(spark: SparkSession, root: str) -> DataFrame:
+def spike_detection(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Readings above three times the mean of up to ten earlier readings within two hours."""
-    return anomalies.spike_detection(readings(spark, root), AS_OF, lookback=timedelta(hours=2))
+    return anomalies.spike_detection(readings(spark, root), as_of, **options)
 
 
-def spike_detection_week(spark: SparkSession, root: str) -> DataFrame:
+def spike_detection_week(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Spikes over a seven-day lookback, where the short default finds almost none."""
-    return anomalies.spike_detection(readings(spark, root), AS_OF, lookback=timedelta(days=7))
+    return anomalies.spike_detection(readings(spark, root), as_of, lookback=timedelta(days=7), **options)
 
 
 def device_relocations(spark: SparkSession, root: str) -> DataFrame:
@@ -128,11 +133,11 @@ def device_relocations(spark: SparkSession, root: str) -> DataFrame:
     return analytics.device_relocations(readings(spark, root))
 
 
-def district_stats_normalized(spark: SparkSession, root: str) -> DataFrame:
+def district_stats_normalized(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Seven-day district statistics with district spelling variants folded together."""
-    return analytics.district_stats_normalized(readings(spark, root), AS_OF)
+    return analytics.district_stats_normalized(readings(spark, root), as_of, **options)
 
 
-def silent_devices_by_district(spark: SparkSession, root: str) -> DataFrame:
+def silent_devices_by_district(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Per district, devices that reported in the previous week but not in the last day."""
-    return analytics.silent_devices_by_district(readings(spark, root), AS_OF)
+    return analytics.silent_devices_by_district(readings(spark, root), as_of, **options)

@@ -1,6 +1,6 @@
 """Sinks and catalog operations of the lake.
 
-* ``export_result``     a saved query's result as a headered CSV file
+* ``export_result``     a query's result as headered CSV
 * ``materialize``       a result written once to the shared folder and read back
 * ``write_processed``   the processed table: Snappy Parquet by event date
 * ``append_once``       files added to a partitioned table exactly once
@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from citypulse.operators.refine import parse_events
 from citypulse.schemas import PARTITION_COLUMNS, RAW_EVENT, RAW_LINES, READINGS
 from citypulse.session import workspace
 
+log = logging.getLogger(__name__)
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and return it read back.
@@ -37,10 +40,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def export_result(df: DataFrame, path: str) -> str:
-    """Save a query result as one headered CSV file (results are small reports)."""
+    """Save a query result as headered CSV: one file for a small report, several for a large one."""
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
@@ -49,9 +51,14 @@ def export_result(df: DataFrame, path: str) -> str:
 
 
 def saved_query(df: DataFrame, name: str) -> DataFrame:
-    """Run a saved query once, keep it as CSV in the results location, return it."""
-    result = materialize(df, f"{name}-result")
-    export_result(result, f"{workspace(df.sparkSession, 'results')}/{name}")
+    """Run a saved query once, keep it as CSV and return it, both in the query's order.
+
+    Each run has its own folder under ``citypulse/results/<name>`` of the shared folder;
+    the path is logged.
+    """
+    stored = materialize(df.withColumn("_place", F.monotonically_increasing_id()), f"{name}-result")
+    result = stored.orderBy("_place").drop("_place")
+    log.info("%s saved in %s", name, export_result(result, workspace(df.sparkSession, f"results/{name}")))
     return result
 
 
