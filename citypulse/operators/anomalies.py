@@ -5,8 +5,8 @@ at scale. A window ``partitionBy(device, metric).orderBy(time)`` would put a
 whole series in one task, and one device may carry a large share of all
 readings. Instead the window runs per (series, hour), and the few rows at the
 start of each hour take their missing predecessors from a small table of the
-last ``n`` values of earlier hours. A task then holds at most one hour of one
-series, however hot the device.
+last ``n`` values of earlier hours. Hours in which a series is very busy are cut
+into shorter stretches, so a task holds a bounded share however hot the device.
 """
 
 from __future__ import annotations
@@ -105,6 +105,7 @@ def preceding_mean(
     value_col: str,
     n: int,
     out_col: str = "rolling_avg",
+    busy: int = 200_000,
 ) -> DataFrame:
     """Mean of ``value_col`` over up to ``n`` rows before each row of its series.
 
@@ -113,18 +114,25 @@ def preceding_mean(
     ``avg(value) OVER (PARTITION BY keys ORDER BY time, value ROWS BETWEEN n
     PRECEDING AND 1 PRECEDING)`` but skew-proof:
 
-    1. one window per (series, hour) gives each row its in-hour frame, its rank
-       and the hour's row count (the only shuffle of the full data);
-    2. the last ``n`` values of every hour form a small "tail" table, one row
-       per (series, hour), from which each hour gets the ``n`` values that
-       precede it in its series (earlier hours, newest last);
-    3. the first ``n`` rows of each hour complete their frame from that context.
+    1. a series is cut into hours, and an hour of more than ``busy`` rows into equal
+       stretches, one for each ``busy`` rows; the few such hours are counted first;
+    2. one window per stretch gives each row its frame inside it, its rank
+       and the stretch's row count (the only shuffle of the full data);
+    3. the last ``n`` values of every stretch form a small "tail" table, from which
+       each stretch gets the ``n`` values that precede it in its series (newest last);
+    4. the first ``n`` rows of each stretch complete their frame from that context.
+
+    Null keys form series of their own. Rows of one instant are never parted.
     """
-    chunk = F.date_trunc("hour", F.col(time_col))
-    rows = df.withColumn("_chunk", chunk)
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(time_col, value_col)
+    # Structs of keys are equal also where a key is null.
+    rows = df.withColumns({"_series": F.struct(*keys), "_hour": F.unix_micros(F.date_trunc("hour", F.col(time_col)))})
+    counted = rows.groupBy("_series", "_hour").agg(F.ceil(F.count(F.lit(1)) / busy).alias("_parts"))
+    cut = materialize(counted.where("_parts > 1"), "busy-hours")
+    part = F.floor((F.unix_micros(time_col) - F.col("_hour")) / F.lit(3_600_000_000) * F.coalesce("_parts", F.lit(1)))
+    rows = rows.join(cut, ["_series", "_hour"], "left").withColumn("_chunk", F.col("_hour") + part).drop("_hour", "_parts")
+    in_chunk = Window.partitionBy("_series", "_chunk").orderBy(time_col, value_col)
     frame = in_chunk.rowsBetween(-n, -1)
-    whole_chunk = Window.partitionBy(*keys, "_chunk")
+    whole_chunk = Window.partitionBy("_series", "_chunk")
     rows = rows.withColumns(
         {
             "_r": F.row_number().over(in_chunk) - 1,
@@ -136,20 +144,20 @@ def preceding_mean(
 
     tails = (
         rows.filter(F.col("_cnt") - F.col("_r") <= n)
-        .groupBy(*keys, "_chunk")
+        .groupBy("_series", "_chunk")
         .agg(F.array_sort(F.collect_list(F.struct("_r", F.col(value_col).alias("v")))).alias("_tail"))
     )
-    # Each hour holds at least one row, so the n hours before an hour hold the
+    # Each stretch holds at least one row, so the n stretches before one hold the
     # n values before it (or all the series has).
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(-n, -1)
+    earlier = Window.partitionBy("_series").orderBy("_chunk").rowsBetween(-n, -1)
     context = tails.select(
-        *keys,
+        "_series",
         "_chunk",
         F.flatten(F.collect_list("_tail").over(earlier)).alias("_ctx"),
     )
 
     needs = F.col("_r") < n
-    with_ctx = rows.join(context, [*keys, "_chunk"], "left")
+    with_ctx = rows.join(context, ["_series", "_chunk"], "left")
     take = F.lit(n) - F.col("_r")
     ctx = F.coalesce(F.col("_ctx.v"), F.array())
     last = F.when(F.size(ctx) > take, F.slice(ctx, -take, take)).otherwise(ctx)
@@ -158,7 +166,7 @@ def preceding_mean(
     total = F.coalesce(F.col("_sum_in"), F.lit(0.0)) + F.when(needs, ctx_sum).otherwise(F.lit(0.0))
     count = F.col("_n_in") + F.when(needs, ctx_n).otherwise(F.lit(0))
     return with_ctx.withColumn(out_col, F.when(count > 0, total / count)).drop(
-        "_chunk", "_r", "_cnt", "_sum_in", "_n_in", "_ctx"
+        "_series", "_chunk", "_r", "_cnt", "_sum_in", "_n_in", "_ctx"
     )
 
 

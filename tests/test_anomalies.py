@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -64,7 +65,8 @@ def test_spike_ignores_rows_before_lookback(spark):
     assert [(r.metric_value, r.rolling_avg) for r in out] == [(100.0, 10.0)]
 
 
-def test_chunked_rolling_mean_equals_plain_window(spark):
+@pytest.mark.parametrize("busy", [200_000, 5])
+def test_chunked_rolling_mean_equals_plain_window(spark, busy):
     rng = random.Random(7)
     start = datetime(2026, 3, 1)
     rows = []
@@ -76,11 +78,12 @@ def test_chunked_rolling_mean_equals_plain_window(spark):
         ts = start + timedelta(hours=40 + 3 * i, minutes=rng.randrange(0, 60))
         rows.append(("hot", "m", float(rng.randrange(0, 50)), ts))
     rows += rows[:40]
+    rows += [(None, metric, value, ts + timedelta(minutes=7)) for _, metric, value, ts in rows[:200]]
     for d in range(20):
         for i in range(rng.randrange(1, 15)):
             rows.append((f"d{d}", "m", float(rng.randrange(0, 5)), start + timedelta(minutes=rng.randrange(0, 300))))
     df = spark.createDataFrame(rows, "device_id string, metric_name string, metric_value double, event_timestamp timestamp")
-    blocked = anomalies.preceding_mean(df, ["device_id", "metric_name"], "event_timestamp", "metric_value", 10)
+    blocked = anomalies.preceding_mean(df, ["device_id", "metric_name"], "event_timestamp", "metric_value", 10, busy=busy)
     w = Window.partitionBy("device_id", "metric_name").orderBy("event_timestamp", "metric_value").rowsBetween(-10, -1)
     plain = df.withColumn("rolling_avg", F.avg("metric_value").over(w))
     assert normalized(blocked.collect()) == normalized(plain.collect())
