@@ -2,9 +2,11 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers in standard form are
 found by pattern and check. High-recall generators also propose everything that looks
-remotely alike: digit groups in any layout and words around an "at" sign, overlapping
-each other or not. Gradient-boosted trees judge these candidates by their format and the
-words before them, and a threshold calibrated for precision selects the spans to add.
+remotely alike: words around an "at" sign, runs of digit groups, and inside each run every
+place where a layout of phones or cards fits, so that numbers next to each other are told
+apart. Gradient-boosted trees judge these overlapping candidates by their format and the
+words before them, a threshold calibrated for precision selects among them, and where
+selected ones overlap the best stays.
 
 Everything runs as column expressions, the trees included; a text is read once.
 """
@@ -36,6 +38,24 @@ PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 AT_SIGN = r"[^\s@<>()\[\]]{1,64}\s?(?:@|\(at\)|\[at\])\s?[^\s@<>()\[\]]{2,255}"
 NUMBERS = r"[+(]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,}+"
 NEAR = 24  # characters of context before a candidate
+# Single layouts inside a run of digit groups: (kind, fewest digits, most digits, pattern). Of
+# overlapping candidates with equal scores the earlier layout stays, so longer ones come first.
+LAYOUTS = [
+    ("phone", 11, 11, r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"),
+    *[("phone", 9, 15, rf"\+[2-9][0-9]{{0,2}}(?:[ ().-]{{1,2}}[0-9]{{1,8}}){{{n}}}") for n in (5, 4, 3, 2, 1)],
+    ("phone", 9, 15, r"\+[0-9]{9,15}"),
+    ("card", 19, 19, r"[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{3}"),
+    ("card", 16, 16, r"[0-9]{4}(?:[ -][0-9]{4}){3}"),
+    ("card", 14, 15, r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
+    ("card", 12, 12, r"[0-9]{4}(?:[ -][0-9]{4}){2}"),
+    ("card", 12, 19, r"[0-9]{12,19}"),
+    ("phone", 10, 10, r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}"),
+    *[("phone", 9, 12, rf"\(?0[0-9]{{1,4}}(?:[ ().\-/]{{1,2}}[0-9]{{2,8}}){{{n}}}") for n in (4, 3, 2, 1)],
+]
+# A layout starts and ends with whole numbers, and not between a country code and the rest.
+EDGE_BEFORE = r"(?<![0-9+(])(?<![0-9]\.)(?<!\+[0-9]{1,3}[ .-]{0,2})"
+EDGE_AFTER = r"(?![0-9]|\.[0-9])"
+
 
 def _named(kind: str) -> Column:
     """The spans in the column of this name, labelled with it."""
@@ -76,6 +96,10 @@ def _check(kind: str) -> Callable[[Column], Column]:
     return valid
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
 def by_place(a: Column, b: Column) -> Column:
     """Orders spans by start, then kind."""
     place = lambda span: F.array_position(F.array(*map(F.lit, KINDS)), span["kind"]).cast("int")
@@ -114,6 +138,29 @@ def matches(text: Column, pattern: str) -> Column:
     return F.aggregate(parts, start, add, lambda acc: acc["out"])
 
 
+def inside(run: Column) -> Column:
+    """Candidates inside a run of digit groups: wherever one of ``LAYOUTS`` fits, overlapping or not.
+
+    They have the fields of ``matches``, and kind and layout (the number of the layout).
+    """
+    # The text is split where a layout begins. A blank in front keeps the first part apart.
+    value = F.concat(F.lit(" "), run["value"])
+    add = lambda acc, part: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(-1)) + F.length(part)))
+
+    def fitting(number: int, kind: str, fewest: int, most: int, pattern: str) -> Column:
+        here = f"{EDGE_BEFORE}(?=({pattern}){EDGE_AFTER})"
+        places = F.aggregate(F.split(value, here, -1), F.array().cast("array<int>"), add)
+        fits = F.zip_with(F.regexp_extract_all(value, F.lit(here), F.lit(1)), places, lambda found, at: F.struct(
+            found.alias("value"), F.right(F.concat(run["before"], F.left(run["value"], at)), F.lit(NEAR)).alias("before"),
+            (run["start"] + at).alias("start"), (run["start"] + at + F.length(found)).alias("end"),
+            F.lit(kind).alias("kind"), F.lit(number).alias("layout"),
+        ))
+        # The last place is the end of the text.
+        return F.filter(fits, lambda c: F.length(_digits(c["value"])).between(fewest, most))
+
+    return F.concat(*[fitting(i, *layout) for i, layout in enumerate(LAYOUTS)])
+
+
 def format_features(value: Column, before: Column) -> dict[str, Column]:
     """What the trees see of a candidate: its layout and the words before it."""
     digits = F.length(_digits(value))
@@ -133,11 +180,13 @@ def format_features(value: Column, before: Column) -> dict[str, Column]:
         "phone_word": said(r"(?i)\b(?:tel|phone|call|fax|mobile|cell|telefon|appel\w*|llam\w*)\b[^0-9]{0,12}$"),
         "card_word": said(r"(?i)\b(?:card|visa|mastercard|amex|karte|carte|tarjeta)\b[^0-9]{0,12}$"),
         "mail_word": said(r"(?i)\b(?:e-?mail|contact|write|reach)\b.{0,12}$"),
+        "checked": F.when(digits.between(12, 19), luhn(_digits(value))).otherwise(False).cast("double"),
         "joined": said(r"[A-Za-z0-9_=\"'/.:-]$"),
     }
 
 
-# Invented layouts the trees learn from, '#' being a digit: (text before, layout, personal or not).
+# Invented layouts the trees learn from: (text before, layout, personal or not). '#' is a digit, and
+# '%' the digit with which a card passes its check.
 EXAMPLES = [
     ("call ", "(###) ###-####", 1), ("tel ", "###-###-####", 1), ("phone: ", "### ### ####", 1),
     ("fax ", "0## #### ####", 1), ("mobile ", "0### ######", 1), ("reach me, cell ", "##########", 1),
@@ -149,6 +198,14 @@ EXAMPLES = [
     ("took ", "#.#########", 0), ("item ", "################", 0), ("and ", "################", 0), ("of ", "#### ####", 0),
     ("hash ", "###########", 0), ("token=\"", "########", 0), ("at ", "##.#### ##.####", 0), ("of ", "#########", 0),
     ("we met ", "me @ noon", 0), ("price ", "5 @ 20", 0), ("see ", "@handle @other", 0), ("def", "#######", 0),
+    ("call ", "+1 (###) ###-####", 1), ("#.#.#.# ", "+1 (###) ###-####", 1), ("", "+1 ### ### ####", 1),
+    ("at ", "+## ## #### ####", 1), ("and ", "+## ### #######", 1), ("####, ", "+##########", 1),
+    ("(###) ###-#### ", "(###) ###-####", 1), ("###-### ", "###-###-####", 1), ("#### ", "(###) ###-####", 1),
+    ("and ", "#### #### #### ###%", 1), ("#### #### ", "#### #### #### ###%", 1), ("#### ", "####-####-####-###%", 1),
+    ("card ", "#### #### ###%", 1), ("card ", "#### #### ####", 0), ("tel 0## #### #### ", "0## #### ####", 1),
+    ("#### ", "#### #### #### ####", 0), ("", "#### #### #### ####", 0), ("#### ", "#### #### ####", 0),
+    ("call ", "(###) ###-#### (###) ###-####", 0), ("tel ", "###-###-#### ###.##", 0), ("card ", "#### #### #### #### ####", 0),
+    ("call ", "+1 (###) ###-#### ###.###.##.###", 0), ("and ", "(###) ###-#### ####", 0), ("phone ", "### ### #### ### ### ####", 0),
     ("pages ", "###-### ###-###", 0), ("of ", "# # # # # # # #", 0), ("range ", "####/####", 0),
 ]
 
@@ -211,12 +268,15 @@ def train(spark: SparkSession, rows: int = 6000, precision: float = 0.99) -> Mod
         lambda i: F.when(F.substring("e.layout", i, F.lit(1)) == "#", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string"))
         .otherwise(F.substring("e.layout", i, F.lit(1))),
     ), "")
-    seen = drawn.select("id", "e.label", "e.before", value.alias("value"))
+    valid = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.replace("value", F.lit("%"), d.cast("string"))),
+                     lambda v: luhn(_digits(v)))
+    seen = drawn.select("id", "e.label", F.translate("e.before", "#", "5").alias("before"), value.alias("value")).withColumn(
+        "value", F.when(F.contains("value", F.lit("%")), valid[0]).otherwise(F.col("value")))
     features = format_features(F.col("value"), F.col("before"))
     table = seen.select("id", "label", *[c.alias(n) for n, c in features.items()]).coalesce(1)
     held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-    fitted = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(vectors.where(~held_out))
+    fitted = GBTClassifier(maxIter=24, maxDepth=5, stepSize=0.3, seed=7).fit(vectors.where(~held_out))
     model = Model(read_trees(fitted.toDebugString), 1.0)
     scored = table.where(held_out).select("label", model.score({n: F.col(n) for n in features}).alias("score"))
     above = Window.orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
@@ -229,8 +289,8 @@ def find(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text")
     """Personal data per document: key, base and added (arrays of kind, start, end).
 
     ``base`` holds the spans found by pattern; ``added`` those the model selects among the
-    other candidates, none of which touches a base span or another added one that starts
-    before it. Places count code points and ends are exclusive. Null texts count as empty;
+    other candidates, none of which touches a base span or an added one with a better score.
+    Places count code points and ends are exclusive. Null texts count as empty;
     documents without findings have empty arrays. Other columns are not read.
     """
     t = F.coalesce(F.col(text), F.lit(""))
@@ -248,18 +308,32 @@ def find(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text")
         F.when(F.col("digits"), matches(F.col("t"), NUMBERS)).otherwise(none).alias("_numbers"),
     )
     base = F.array_sort(F.concat(*[_named(k) for k in KINDS]), by_place)
-    found = found.select("id", F.concat("_signs", "_numbers").alias("candidates"), base.alias("base"))
+    # Whatever has no layout of its own comes last among equals.
+    whole = lambda found: F.transform(found, lambda m: F.struct(
+        m["value"].alias("value"), m["before"].alias("before"), m["start"].alias("start"), m["end"].alias("end"),
+        F.when(m["value"].rlike(r"@|[(\[]at[)\]]"), "email").when(F.length(_digits(m["value"])) > 12, "card")
+        .otherwise("phone").alias("kind"), F.lit(len(LAYOUTS)).alias("layout"),
+    ))
+    candidates = F.concat(whole(F.col("_signs")), whole(F.col("_numbers")), F.flatten(F.transform("_numbers", inside)))
+    found = found.select("id", candidates.alias("candidates"), base.alias("base"))
     open_ = found.select("id", "base", F.filter(
-        "candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
+        "candidates", lambda c: ~F.exists("base", lambda b: _overlap(b, c))
     ).alias("candidates"))
-    chosen = F.filter("candidates", lambda c: model.score(format_features(c["value"], c["before"])) >= model.threshold)
-    kind = lambda m: F.when(m["value"].rlike(r"@|[(\[]at[)\]]"), "email").when(F.length(_digits(m["value"])) > 12, "card").otherwise("phone")
+    # The trees read every feature many times, so each is computed once before.
+    seen = F.transform("candidates", lambda c: F.struct(c.alias("c"), F.struct(
+        *[f.alias(n) for n, f in format_features(c["value"], c["before"]).items()]).alias("features")))
+    names = format_features(F.lit(""), F.lit(""))
+    # Fields in the order that decides between overlapping candidates.
+    scored = F.transform(seen, lambda s: F.struct(
+        (-model.score({n: s["features"][n] for n in names})).alias("below"), s["c"]["layout"].alias("layout"),
+        s["c"]["start"].alias("start"), s["c"]["end"].alias("end"), s["c"]["kind"].alias("kind"),
+    ))
+    chosen = F.array_sort(F.filter(scored, lambda c: -c["below"] >= model.threshold))
 
     def keep(acc: Column, span: Column) -> Column:
-        clear = (F.size(acc) == 0) | (F.element_at(acc, -1)["end"] <= span["start"])
-        return F.when(clear, F.concat(acc, F.array(span))).otherwise(acc)
+        return F.when(F.exists(acc, lambda a: _overlap(a, span)), acc).otherwise(F.concat(acc, F.array(span)))
 
-    added = F.aggregate(F.array_sort(label(chosen, kind), by_place), F.array().cast(SPANS), keep)
+    added = F.array_sort(F.aggregate(label(chosen, lambda c: c["kind"]), F.array().cast(SPANS), keep), by_place)
     return open_.select(F.col("id").alias(key), "base", added.alias("added"))
 
 

@@ -58,5 +58,29 @@ def test_model_adds_what_patterns_miss(spark, model):
     assert personal[0][added[0][0].start : added[0][0].end] == "(212) 555-0187"
 
 
+def test_neighbouring_numbers_are_told_apart(spark, model):
+    """Each text is a list of parts; numbers that no exact pattern finds, or finds only in part, are marked."""
+    texts = [
+        [("+1 (826) 555-4081", "phone"), " ", "190.137.223.204"],
+        ["190.137.223.204 ", ("+1 (843) 555-7672", "phone"), " 170.106.47.218"],
+        ["call ", ("(212) 555-0187", "phone"), " ", ("(212) 555-0143", "phone"), " now"],
+        ["call ", ("(212) 555-0187", "phone"), " 10.20.30.40"],
+        ["tel ", ("020 7946 0958", "phone"), " ", ("020 7946 0959", "phone")],
+        ["my card ", ("5500 0000 0000 0005", "card"), " 1 no"],
+        ["", ("4111 1111 1111 1111", "card"), " ", ("5500 0000 0000 0004", "card")],
+    ]
+    docs, want = [], {}
+    for i, parts in enumerate(texts):
+        text, want[i] = "", []
+        for part in parts:
+            value, kind = part if isinstance(part, tuple) else (part, None)
+            if kind:
+                want[i].append((kind, len(text), len(text) + len(value)))
+            text += value
+        docs.append((i, text))
+    found = find(spark.createDataFrame(docs, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: [tuple(s) for s in r.added] for r in found} == want
+
+
 def test_no_documents(spark, model):
     assert find(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
