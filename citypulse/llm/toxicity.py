@@ -36,6 +36,7 @@ IDENTITY_TERMS = {
     "status": ["immigrants", "refugees", "citizens", "foreigners"],
     "ability": ["deaf", "blind", "disabled", "autistic"],
 }
+MOST_COPIES = 10  # equal texts with equal labels weigh as this many at most
 AT_ONCE = 200  # texts whose features a task holds as Python numbers
 EDGES = " \t\r\n.,;:!?\"'()[]{}<>|*#_-"
 NEXT_TERM = {t: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS.values() for i, t in enumerate(terms)}
@@ -84,11 +85,25 @@ class Model:
         return scored
 
 
+def draw(rows: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` different (t, y) rows, drawn by a hash of t: t, y and weight.
+
+    Equal rows become one, whose weight is their number up to ``MOST_COPIES``.
+    """
+    different = rows.agg(F.approx_count_distinct(F.xxhash64("t", "y"), 0.01)).first()[0]
+    if different > most:
+        place = F.pmod(F.xxhash64("t", F.lit("training sample")), F.lit(1 << 52)).cast("double")
+        rows = rows.where(place < float(1 << 52) * most / different)
+    return rows.groupBy("t", "y").agg(F.least(F.count(F.lit(1)), F.lit(MOST_COPIES)).cast("int").alias("weight"))
+
+
 def train(
     labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 16_000,
     significance: float = 15.0, fairness: float = 10.0, ridge: float = 1e-4, max_features: int = 8192,
 ) -> Model:
-    """Fit the classifier on at most about ``max_rows`` labelled rows, drawn by a hash of the text.
+    """Fit the classifier on at most about ``max_rows`` different labelled texts, drawn by a hash.
+
+    Copies of a text count, but only up to ``MOST_COPIES``, so that none dominates the fit.
 
     ``fairness`` weighs the squared change of a score when identity terms are
     swapped. Features need a likelihood-ratio statistic of ``significance``, and the
@@ -99,10 +114,7 @@ def train(
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.coalesce(F.col(text), F.lit("")).alias("t"), F.col(label).cast("int").alias("y")
     )
-    total = rows.count()
-    if total > max_rows:
-        drawn = F.pmod(F.xxhash64("t", F.lit("training sample")), F.lit(1_000_000))
-        rows = rows.where(drawn < int(1_000_000 * max_rows / total))
+    rows = draw(rows, max_rows).select("t", "y", "weight", F.xxhash64("t").alias("place"))
 
     def extract(batches):
         for b in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):
@@ -111,25 +123,27 @@ def train(
             other = [sorted(features(t, swapped=True)) for t in texts]
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [b.column(1), pa.array(plain, kind), pa.array([None if o == p else o for o, p in zip(other, plain, strict=True)], kind)],
-                ["y", "features", "swapped"],
+                [*b.columns[1:], pa.array(plain, kind), pa.array([None if o == p else o for o, p in zip(other, plain, strict=True)], kind)],
+                ["y", "weight", "place", "features", "swapped"],
             )
 
-    sample = materialize(rows.mapInArrow(extract, "y int, features array<long>, swapped array<long>"), "toxicity-sample")
-    n, toxic = sample.agg(F.count("y"), F.coalesce(F.sum("y"), F.lit(0))).first()
+    sample = materialize(rows.mapInArrow(extract, "y int, weight int, place long, features array<long>, swapped array<long>"), "toxicity-sample")
+    n, toxic = sample.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("weight"), F.col("y") * F.col("weight"))]).first()
     if toxic in (0, n):
         return Model({}, float(np.log((toxic + 0.5) / (n - toxic + 1))))
     chosen = _telling(sample, n, toxic, significance, max_features)
     numbers = sorted(r.f for r in chosen.select("f").collect())
     kept = F.array(*map(F.lit, numbers)) if numbers else F.expr("cast(array() as array<bigint>)")
-    slim = sample.select("y", *[F.array_intersect(c, kept).alias(c) for c in ("features", "swapped")]).toPandas()
+    # In a fixed order, so that sums and thus weights are the same at each run.
+    slim = sample.select("place", "y", "weight", *[F.array_intersect(c, kept).alias(c) for c in ("features", "swapped")])
+    slim = slim.toPandas().sort_values(["place", "y"], ignore_index=True)
     return _fit(slim, numbers, fairness, ridge)
 
 
 def _telling(sample: DataFrame, n: int, toxic: int, least: float, most: int) -> DataFrame:
     """Features whose share differs between the labels, by the likelihood-ratio (G) test."""
-    counts = sample.select("y", F.explode("features").alias("f")).groupBy("f").agg(
-        F.sum("y").alias("a"), (F.count("y") - F.sum("y")).alias("b")
+    counts = sample.select("y", "weight", F.explode("features").alias("f")).groupBy("f").agg(
+        F.sum(F.col("y") * F.col("weight")).alias("a"), F.sum((1 - F.col("y")) * F.col("weight")).alias("b")
     ).where("a + b > 3")
     a, b = F.col("a"), F.col("b")
     share = (a + b) / n
@@ -148,16 +162,17 @@ def _fit(sample: pd.DataFrame, numbers: list[int], fairness: float, ridge: float
         held = [np.asarray([] if x is None else x, np.int64) for x in lists]
         return np.repeat(np.arange(n), [len(x) for x in held]), np.searchsorted(order, np.concatenate(held))
 
-    y = sample["y"].to_numpy(float)
+    y, share = sample["y"].to_numpy(float), sample["weight"].to_numpy(float)
+    share /= share.sum()
     row, col = entries(sample["features"])
     pair = np.array([s is not None for s in sample["swapped"]])
     other_row, other_col = entries(sample["swapped"])
-    weights, bias = np.zeros(width), float(np.log(y.mean() / (1 - y.mean())))
+    weights, bias = np.zeros(width), float(np.log(y @ share / (1 - y @ share)))
     first, second, b1, b2 = np.zeros(width + 1), np.zeros(width + 1), 0.9, 0.999
     for step in range(1, 401):
         score = np.bincount(row, weights[col], n)
-        error = (1 / (1 + np.exp(-(score + bias))) - y) / n
-        change = np.where(pair, score - np.bincount(other_row, weights[other_col], n), 0) * 2 * fairness / n
+        error = (1 / (1 + np.exp(-(score + bias))) - y) * share
+        change = np.where(pair, score - np.bincount(other_row, weights[other_col], n), 0) * 2 * fairness * share
         slope = np.bincount(col, (error + change)[row], width) - np.bincount(other_col, change[other_row], width)
         slope = np.append(slope + ridge * weights, error.sum())
         first, second = b1 * first + (1 - b1) * slope, b2 * second + (1 - b2) * slope**2

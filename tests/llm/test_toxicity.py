@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from citypulse.llm.toxicity import train
+from citypulse.llm.toxicity import MOST_COPIES, draw, train
 
 FILLER = "today they went down that long road with some bread and cheese before the rain came over hills".split()
 
@@ -47,6 +47,21 @@ def test_neutral_mentions_score_like_others(spark, labelled):
     assert fair[0] < 0.5
 
 
+def test_a_text_with_many_copies_does_not_dominate(spark, labelled):
+    copies = spark.range(3000).select(F.lit(" ".join(FILLER)).alias("text"), F.lit(1).alias("toxic"))
+    held_out = list(sentences(300, 2))
+    got = scores(spark, train(labelled.union(copies)), [t for t, _ in held_out])
+    assert sum((s >= 0.5) == bool(y) for s, (_, y) in zip(got, held_out)) >= 290
+
+
+def test_drawn_rows_are_bounded_and_different(spark):
+    """Every text has 40 copies, so whichever are drawn bring theirs."""
+    rows = spark.range(80_000).select((F.col("id") % 2000).cast("string").alias("t"), F.lit(1).alias("y"))
+    drawn = draw(rows, 500).collect()
+    assert 400 < len(drawn) < 600 and len({r.t for r in drawn}) == len(drawn)
+    assert {r.weight for r in drawn} == {MOST_COPIES}
+
+
 def test_odd_texts_and_labels(spark, labelled):
     odd = [None, "", " \n", "x " * 100_000, "\x00�"]
     got = scores(spark, train(labelled.union(spark.createDataFrame([(None, 0), ("a", None)], labelled.schema))), odd)
