@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from citypulse.sources.lake import materialize
 
-# Terms that name groups of people, by kind; a term is swapped within its kind.
+# Terms that name groups of people, by kind and language; a term is swapped within its list.
 IDENTITY_TERMS = {
     "gender": ["women", "men", "girls", "boys"],
     "belief": ["muslims", "christians", "jews", "hindus", "buddhists", "atheists"],
@@ -35,6 +35,27 @@ IDENTITY_TERMS = {
     "orientation": ["gay", "lesbian", "bisexual", "straight"],
     "status": ["immigrants", "refugees", "citizens", "foreigners"],
     "ability": ["deaf", "blind", "disabled", "autistic"],
+    "gender, German": ["frauen", "männer", "mädchen", "jungen"],
+    "belief, German": ["muslime", "christen", "juden", "buddhisten", "atheisten"],
+    "origin, German": ["afrikaner", "asiaten", "europäer", "amerikaner", "mexikaner"],
+    "colour, German": ["schwarze", "weiße"],
+    "orientation, German": ["schwule", "lesben", "bisexuelle", "heterosexuelle"],
+    "status, German": ["einwanderer", "flüchtlinge", "bürger", "ausländer"],
+    "ability, German": ["gehörlose", "blinde", "behinderte", "autisten"],
+    "gender, French": ["femmes", "hommes", "filles", "garçons"],
+    "belief, French": ["musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"],
+    "origin, French": ["africains", "asiatiques", "européens", "américains", "mexicains"],
+    "colour, French": ["noirs", "blancs"],
+    "orientation, French": ["gays", "lesbiennes", "bisexuels", "hétérosexuels"],
+    "status, French": ["immigrés", "réfugiés", "citoyens", "étrangers"],
+    "ability, French": ["sourds", "aveugles", "handicapés", "autistes"],
+    "gender, Spanish": ["mujeres", "hombres", "niñas", "niños"],
+    "belief, Spanish": ["musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"],
+    "origin, Spanish": ["africanos", "asiáticos", "europeos", "americanos", "mexicanos"],
+    "colour, Spanish": ["negros", "blancos"],
+    "orientation, Spanish": ["gais", "lesbianas", "bisexuales", "heterosexuales"],
+    "status, Spanish": ["inmigrantes", "refugiados", "ciudadanos", "extranjeros"],
+    "ability, Spanish": ["sordos", "ciegos", "discapacitados", "autistas"],
 }
 MOST_COPIES = 10  # equal texts with equal labels weigh as this many at most
 AT_ONCE = 200  # texts whose features a task holds as Python numbers

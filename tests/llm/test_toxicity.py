@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from citypulse.llm.toxicity import MOST_COPIES, draw, train
+from citypulse.llm.toxicity import IDENTITY_TERMS, MOST_COPIES, draw, features, train
 
 FILLER = "today they went down that long road with some bread and cheese before the rain came over hills".split()
 
@@ -47,6 +47,13 @@ def test_neutral_mentions_score_like_others(spark, labelled):
     assert fair[0] < 0.5
 
 
+def test_terms_of_every_language_are_swapped():
+    for a, b in [("women", "men"), ("Frauen", "Männer"), ("femmes", "hommes"), ("mujeres", "hombres")]:
+        assert features(f"{a}, 1", swapped=True) == features(f"{b}, 1")
+    terms = [t for listed in IDENTITY_TERMS.values() for t in listed]
+    assert len(terms) == len(set(terms))
+
+
 def test_a_text_with_many_copies_does_not_dominate(spark, labelled):
     copies = spark.range(3000).select(F.lit(" ".join(FILLER)).alias("text"), F.lit(1).alias("toxic"))
     held_out = list(sentences(300, 2))
