@@ -102,10 +102,9 @@ def held_out(key: str = "doc_id"):
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:
-    docs = table(spark, root, "documents").select("doc_id", "text")
-    labels = table(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train(docs.join(labels, "doc_id"))
+def toxicity_model(spark: SparkSession, root: str, max_rows: int = 16_000) -> toxicity.Model:
+    labels = table(spark, root, "labels").where(~held_out())
+    return toxicity.fit(toxicity.draw_texts(table(spark, root, "documents"), labels, max_rows))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -106,36 +106,65 @@ class Model:
         return scored
 
 
-def draw(rows: DataFrame, most: int) -> DataFrame:
+def draw(rows: DataFrame, most: int, *key: str) -> DataFrame:
     """At most about ``most`` different (t, y) rows, drawn by a hash of t: t, y and weight.
 
-    Equal rows become one, whose weight is their number up to ``MOST_COPIES``.
+    Equal rows become one, whose weight is their number up to ``MOST_COPIES``. Columns
+    named in ``key`` are kept from one of them, that with the smallest.
     """
+    equal = rows.groupBy("t", "y").agg(
+        F.least(F.count(F.lit(1)), F.lit(MOST_COPIES)).cast("int").alias("weight"),
+        *([F.min(F.struct(*key)).alias("first")] if key else []),
+    )
+    equal = equal.select("t", "y", "weight", *[f"first.{k}" for k in key])
     different = rows.agg(F.approx_count_distinct(F.xxhash64("t", "y"), 0.01)).first()[0]
     if different > most:
         place = F.pmod(F.xxhash64("t", F.lit("training sample")), F.lit(1 << 52)).cast("double")
-        rows = rows.where(place < float(1 << 52) * most / different)
-    return rows.groupBy("t", "y").agg(F.least(F.count(F.lit(1)), F.lit(MOST_COPIES)).cast("int").alias("weight"))
+        equal = equal.where(place < float(1 << 52) * most / different)
+    return equal
+
+
+def draw_texts(docs: DataFrame, labels: DataFrame, most: int, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
+    """What ``draw`` gives for ``docs`` joined with ``labels`` by ``key``, without moving the other texts.
+
+    Rows are drawn as hashes of their texts; the texts of those drawn, about ``most`` at any size
+    of the corpus, are fetched in a second scan by a broadcast of their keys. Texts are
+    equal if their 64-bit hashes are. Rows without a key or a label are left out.
+    """
+    content = F.coalesce(F.col(text), F.lit(""))
+    narrow = docs.select(F.col(key).alias("k"), F.xxhash64(content).alias("t"))
+    given = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("k"), F.col(label).cast("int").alias("y"))
+    drawn = materialize(draw(materialize(narrow.join(given, "k"), "toxicity-labels"), most, "k"), "toxicity-drawn")
+    texts = docs.select(F.col(key).alias("k"), content.alias("text"), F.xxhash64(content).alias("t"))
+    found = texts.join(F.broadcast(drawn), ["k", "t"]).dropDuplicates(["t", "y"])
+    return found.select(F.col("text").alias("t"), "y", "weight")
 
 
 def train(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 16_000,
-    significance: float = 15.0, fairness: float = 10.0, ridge: float = 1e-4, max_features: int = 8192,
+    labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 16_000, **options
 ) -> Model:
-    """Fit the classifier on at most about ``max_rows`` different labelled texts, drawn by a hash.
+    """Fit the classifier (see ``fit``) on at most about ``max_rows`` different labelled texts.
 
     Copies of a text count, but only up to ``MOST_COPIES``, so that none dominates the fit.
-
-    ``fairness`` weighs the squared change of a score when identity terms are
-    swapped. Features need a likelihood-ratio statistic of ``significance``, and the
-    strongest ``max_features`` are kept. Rows without a label are left out. If all
-    labels are alike, every text gets the same score, which favours that label; without
-    any labels it rejects nothing.
+    Rows without a label are left out; a null text counts as empty.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.coalesce(F.col(text), F.lit("")).alias("t"), F.col(label).cast("int").alias("y")
     )
-    rows = draw(rows, max_rows).select("t", "y", "weight", F.xxhash64("t").alias("place"))
+    return fit(draw(rows, max_rows), **options)
+
+
+def fit(
+    drawn: DataFrame, significance: float = 15.0, fairness: float = 10.0, ridge: float = 1e-4, max_features: int = 8192
+) -> Model:
+    """Fit the classifier on a bounded sample of texts: t, label y and weight of each.
+
+    ``fairness`` weighs the squared change of a score when identity terms are
+    swapped. Features need a likelihood-ratio statistic of ``significance``, and the
+    strongest ``max_features`` are kept. If all labels are alike, every text gets the
+    same score, which favours that label; without any labels it rejects nothing.
+    """
+    rows = drawn.select("t", "y", "weight", F.xxhash64("t").alias("place"))
 
     def extract(batches):
         for b in (b.slice(i, AT_ONCE) for b in batches for i in range(0, b.num_rows, AT_ONCE)):

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from citypulse.llm.toxicity import IDENTITY_TERMS, MOST_COPIES, draw, features, train
+from citypulse.llm.toxicity import IDENTITY_TERMS, MOST_COPIES, draw, draw_texts, features, train
 
 FILLER = "today they went down that long road with some bread and cheese before the rain came over hills".split()
 
@@ -69,6 +69,17 @@ def test_drawn_rows_are_bounded_and_different(spark):
     assert {r.weight for r in drawn} == {MOST_COPIES}
 
 
+def test_texts_drawn_by_key_equal_those_drawn_from_the_join(spark):
+    """Odd rows: repeated keys with equal and other texts, null texts, missing labels and keys."""
+    texts = [(i, f"text {i % 700}") for i in range(3000)] + [(1, "text 1"), (1, "another"), (5000, None), (None, "x"), (6000, "y")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(3000)] + [(5000, 1), (6000, None), (None, 1)], "doc_id long, toxic int")
+    joined = docs.join(labels.where("toxic is not null"), "doc_id").selectExpr("coalesce(text, '') t", "toxic y")
+    got = draw_texts(docs, labels, 10_000).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, draw(joined, 10_000).collect()))
+    assert 60 < draw_texts(docs, labels, 100).count() < 150
+
+
 def test_odd_texts_and_labels(spark, labelled):
     odd = [None, "", " \n", "x " * 100_000, "\x00�"]
     got = scores(spark, train(labelled.union(spark.createDataFrame([(None, 0), ("a", None)], labelled.schema))), odd)
