@@ -66,6 +66,21 @@ class WordEncoder:
             text = self.tokenizer.normalizer.normalize_str(text)
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
+    def _cut(self, part: str) -> list[str]:
+        """``part`` cut before each punctuation mark that follows a letter or digit.
+
+        Not after characters that the normaliser writes as a letter and a combining
+        sign: the splitter joins that sign to the mark.
+        """
+        cuts = [m.start() for m in BEFORE_MARK.finditer(part) if self._single(part[m.start() - 1])]
+        return [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)], strict=True)]
+
+    def _single(self, letter: str) -> bool:
+        if self.tokenizer.normalizer is None or letter.isascii():
+            return True
+        written = self.tokenizer.normalizer.normalize_str(letter)
+        return len(written) == 1 and written.isalnum()
+
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         if "" in rest or not first or first[-1] in SPACE:
@@ -89,7 +104,7 @@ class WordEncoder:
             if PLAIN_WORD.fullmatch(part):
                 coded = [t.id for t in self.model.tokenize(part.translate(self.writing))]
                 ids = array("I", coded).tobytes()
-            elif len(pieces := BEFORE_MARK.split(part)) > 1:
+            elif len(pieces := self._cut(part)) > 1:
                 ids = b"".join(map(self._ids, pieces))
             else:
                 ids = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()

@@ -39,6 +39,14 @@ def test_word_by_word_equals_whole_text(path):
     same()
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_every_letter_and_digit_before_a_mark(path):
+    tokenizer, ours = Tokenizer.from_file(path), encoder(load(path))
+    words = [f"a{c}{mark}" for c in map(chr, range(0x110000)) if c.isalnum() for mark in ".?"]
+    wanted = tokenizer.encode_batch(words, add_special_tokens=False)
+    assert [w for w, e in zip(words, wanted, strict=True) if np.frombuffer(ours.encode(w), "<u4").tolist() != e.ids] == []
+
+
 def test_records_come_back_in_key_order(spark, tmp_path):
     docs = spark.createDataFrame([((7 * i) % 27, t, "p") for i, t in enumerate(TEXTS)], "doc_id long, text string, path string")
     index = write_token_files(docs.repartition(5), f"file://{tmp_path}/t", BYTES)
