@@ -8,7 +8,8 @@ schema. Everything runs inside whole-stage code generation; no Python UDF.
 Python's ``json`` module writes NaN and Infinity as bare tokens, which strict
 JSON parsers reject; ``strict_json`` quotes them behind a marker first so such
 payloads still parse, and the number readers turn the marker back into the
-special value.
+special value. Text that itself begins with the marker gets a second one while it
+is parsed (``_guarded``), so a client cannot pass text off as a number.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _BARE_NONFINITE = (
 # JSON strings may not hold raw control characters, so the marker is written as
 # the escape sequence \u0001 (doubled once more for the regex replacement).
 _QUOTED_NONFINITE = '$1"\\\\u0001$2"'
+# The opening quote of a text value (not of a key) that begins with the marker.
+_MARKED_TEXT = r'(?<!\\)"(?=\\u0001(?:[^"\\]++|\\.)*+"\s*+(?!:))'
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -34,6 +37,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _guarded(text: Column) -> Column:
+    """``text`` with a second marker before every text value that begins with one."""
+    return F.when(text.contains('"\\u0001'), F.regexp_replace(text, _MARKED_TEXT, '"\\\\u0001')).otherwise(text)
+
+
+def _is_marked_number(s: Column) -> Column:
+    return s.startswith(NONFINITE_MARK) & ~s.startswith(NONFINITE_MARK * 2)
+
+
+def _unmarked(s: Column) -> Column:
+    """A text value as the client sent it, and a special number as its token."""
+    return F.when(s.startswith(NONFINITE_MARK), s.substr(F.lit(2), F.length(s))).otherwise(s)
+
+
 def strict_json(text: Column | str) -> Column:
     """Quote bare ``NaN`` / ``Infinity`` / ``-Infinity`` tokens behind a marker."""
     text = _col(text)
@@ -49,7 +66,7 @@ def parse_object(text: Column | str) -> Column:
     Bad or empty text, arrays, scalars, ``null`` and objects with a repeated key
     all give null.
     """
-    text = _col(text)
+    text = _guarded(_col(text))
     nonfinite = text.contains("NaN") | text.contains("Infinity")
     parsed = F.coalesce(F.try_parse_json(text), F.when(nonfinite, F.try_parse_json(strict_json(text))))
     return F.when(text.rlike(r"^\s*\{"), parsed)
@@ -80,7 +97,7 @@ def type_of(v: Column) -> Column:
 
 def text_of(v: Column, path: str) -> Column:
     """Text of the value at ``path``: strings as they are, other values as JSON text."""
-    return F.ltrim(F.try_variant_get(v, path, "string"), F.lit(NONFINITE_MARK))
+    return _unmarked(F.try_variant_get(v, path, "string"))
 
 
 def number_of(v: Column, path: str) -> Column:
@@ -94,7 +111,7 @@ def _number(value: Column) -> Column:
     s = F.try_variant_get(value, "$", "string")
     return (
         F.when(t.rlike(_NUMERIC_TYPES), F.try_variant_get(value, "$", "double"))
-        .when((t == "STRING") & s.startswith(NONFINITE_MARK), F.substring(s, 2, 64).cast("double"))
+        .when((t == "STRING") & _is_marked_number(s), _unmarked(s).try_cast("double"))
     )
 
 
@@ -104,7 +121,7 @@ def _is_number_or_null(value: Column) -> Column:
         value.isNull()
         | (t == "VOID")
         | t.rlike(_NUMERIC_TYPES)
-        | ((t == "STRING") & F.try_variant_get(value, "$", "string").startswith(NONFINITE_MARK))
+        | ((t == "STRING") & _is_marked_number(F.try_variant_get(value, "$", "string")))
     )
 
 
@@ -135,9 +152,7 @@ def is_falsy(value: Column) -> Column:
 
 def is_text(value: Column) -> Column:
     """Whether a JSON value is a string (a quoted non-finite marker is a number)."""
-    return (type_of(value) == "STRING") & ~F.try_variant_get(value, "$", "string").startswith(
-        NONFINITE_MARK
-    )
+    return (type_of(value) == "STRING") & ~_is_marked_number(F.try_variant_get(value, "$", "string"))
 
 
 def set_if_absent(obj_text: Column, present: Column, key: str, value_text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from citypulse.functions import jsonparse as J
-from citypulse.operators import ingest
+from citypulse.operators import ingest, refine
 from citypulse.sources import lake
 
 BODIES = [
@@ -44,3 +44,25 @@ def test_long_text_with_tokens(spark):
     body = '{"device_id": "e", "x": [' + '"NaN", 1.5, ' * 20_000 + "NaN]}"
     row = spark.createDataFrame([(body,)], "body string").select(J.parse_object("body").isNotNull()).first()
     assert row[0]
+
+
+def test_text_that_begins_with_a_control_character_stays_text(spark):
+    """Made-up bodies whose text looks like the parser's own mark for special numbers."""
+    place = '"location": {"lat": 1, "lon": 2, "district": "\\u0001NaN"}, "timestamp": "2026-03-01T00:00:00Z"'
+    bodies = [
+        f'{{"device_id": "\\u0001a", {place}, "metrics": {{"x": 1, "\\u0001k": NaN}}}}',
+        f'{{"device_id": "\\u0001\\u0001NaN", {place}, "metrics": {{"x": NaN}}}}',
+        f'{{"device_id": "c", {place}, "metrics": {{"x": "\\u0001abc"}}}}',
+        f'{{"device_id": "d", {place}, "metrics": {{"x": "\\u0001NaN", "y": NaN}}}}',
+        f'{{"device_id": "e\\\\\\"\\u0001", {place}, "metrics": {{"x": -Infinity}}}}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, line string")
+    kept = {(r.device_id, r.metric_name): (r.district, r.metric_value) for r in refine.refine(rows).collect()}
+    assert {k: repr(v[1]) for k, v in kept.items()} == {
+        ("\x01a", "x"): "1.0", ("\x01a", "\x01k"): "nan", ("\x01\x01NaN", "x"): "nan", ('e\\"\x01', "x"): "-inf",
+    }
+    assert {v[0] for v in kept.values()} == {"\x01NaN"}
+    posted = rows.select("request_id", F.col("line").alias("body"), F.lit("2026-03-30 10:00:00").cast("timestamp").alias("received_at"))
+    replies = ingest.reply(posted).orderBy("request_id").collect()
+    assert [r.status_code for r in replies] == [200] * len(bodies)
+    assert [r.partition_key for r in replies][:2] == ["\x01a", "\x01\x01NaN"]
