@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citypulse.llm import exact_dedup, mixing, packing, personal_data, simhash, token_files, toxicity, vector_search, warc
+from citypulse.llm import exact_dedup, main_text, mixing, packing, personal_data, simhash, token_files, toxicity, vector_search, warc
 from citypulse.session import workspace
 from citypulse.sources.lake import materialize
 from citypulse.sources.tables import table_path
@@ -113,3 +113,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), toxicity_model(spark, root).score()(F.col("text")).alias("score")
     )
     return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return main_text.extract_text(table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
