@@ -20,12 +20,12 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
-from citypulse.plans import operations, refinery, reports
+from citypulse.plans import operations, refinery, reports, standing
 
 
 def jobs() -> dict:
     found = {}
-    for module in (reports, operations, refinery):
+    for module in (reports, operations, refinery, standing):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

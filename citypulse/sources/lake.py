@@ -23,6 +23,7 @@ from citypulse.functions.timecols import on_partition_day
 from citypulse.operators.refine import parse_events
 from citypulse.schemas import PARTITION_COLUMNS, RAW_EVENT, RAW_LINES, READINGS
 from citypulse.session import workspace
+from citypulse.sources import partitions
 
 log = logging.getLogger(__name__)
 
@@ -130,10 +131,9 @@ def raw_json_scan(spark: SparkSession, path: str) -> DataFrame:
     return parse_events(lines.select(F.col("value").alias("line"))).drop("_barrier")
 
 
-def _ddl(schema, skip=()) -> str:
-    return ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in skip
-    )
+def column_list(schema) -> str:
+    """Names and types as SQL declares them."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def register_tables(
@@ -142,18 +142,12 @@ def register_tables(
     """Declare ``db`` with the raw (JSON lines) and processed (Parquet) tables.
 
     Both are external tables over existing folders, partitioned by year, month
-    and day; nothing is moved. Declaring again changes nothing. Returns one row
-    per table and column in declared order.
+    and day, with the date folders found there; nothing is moved. Declaring again changes
+    nothing, or with other folders lets the tables read those. Returns one row per
+    table and column in declared order.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{db}`.telemetry_raw ({_ddl(RAW_EVENT)}) "
-        f"USING json PARTITIONED BY (year, month, day) LOCATION '{raw_path}'"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{db}`.telemetry_processed ({_ddl(READINGS)}) "
-        f"USING parquet PARTITIONED BY (year, month, day) LOCATION '{processed_path}'"
-    )
+    partitions.declare(spark, f"{db}.telemetry_raw", column_list(RAW_EVENT), "json", raw_path)
+    partitions.declare(spark, f"{db}.telemetry_processed", column_list(READINGS), "parquet", processed_path)
     rows = []
     for table in ("telemetry_raw", "telemetry_processed"):
         columns = spark.catalog.listColumns(f"{db}.{table}")
@@ -167,7 +161,7 @@ def register_tables(
 
 def recover_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Register partition folders found on storage, then count rows per partition."""
-    spark.catalog.recoverPartitions(table)
+    partitions.add_new(spark, table)
     return (
         spark.table(table)
         .groupBy(*PARTITION_COLUMNS)
@@ -214,13 +208,7 @@ def run_table(path: str, db: str = "telemetry") -> str:
 
 def register_processed(spark: SparkSession, table: str, path: str) -> None:
     """Declare ``table`` over the processed folder (once) and register new partitions."""
-    db = table.split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(READINGS)}) "
-        f"USING parquet PARTITIONED BY (year, month, day) LOCATION '{path}'"
-    )
-    spark.catalog.recoverPartitions(table)
+    partitions.declare(spark, table, column_list(READINGS), "parquet", path)
 
 
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:

@@ -39,10 +39,12 @@ def refine_incremental(
     processed_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    events_path: str | None = None,
 ) -> list[dict[str, int]]:
     """Run the hourly incremental refine once over every raw file not seen before.
 
-    Returns the quality counts of each micro-batch (also logged).
+    With ``events_path``, the events as sent are kept there too, by arrival day. Returns
+    the quality counts of each micro-batch (also logged).
     """
     name = "refine-" + hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
     if any(q.name == name for q in spark.streams.active):
@@ -57,7 +59,13 @@ def refine_incremental(
             reports.append(report)
             log.info("refine batch %s: %s", batch_id, report)
 
+        def write_events(folder: str) -> None:
+            events = refine.raw_table_scan(batch).hint("rebalance", *PARTITION_COLUMNS)
+            events.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(folder)
+
         lake.append_once(spark, write, f"{checkpoint}/staged/{batch_id}", processed_path)
+        if events_path:
+            lake.append_once(spark, write_events, f"{checkpoint}/staged_events/{batch_id}", events_path)
 
     per_batch(
         raw_file_stream(spark, raw_root, max_files_per_trigger), handle, f"{checkpoint}/stream", name=name
