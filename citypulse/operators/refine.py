@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions import jsonparse as J
 from citypulse.functions.timecols import parse_event_time, partition_columns
-from citypulse.schemas import LOCATION, READING_COLUMNS
+from citypulse.schemas import LOCATION, PARTITION_COLUMNS, READING_COLUMNS
 
 
 def event_fields(v):
@@ -182,14 +182,14 @@ def recount(lines: DataFrame) -> dict[str, int]:
     }
 
 
-def _typed_events(lines: DataFrame, counts: QualityCounts | None) -> DataFrame:
-    """Typed reading columns of each line, before metrics are exploded.
+def _typed_events(lines: DataFrame, counts: QualityCounts | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed reading columns of each line, before metrics are exploded; ``keep`` names columns to pass on.
 
     One projection reads every field out of the parsed VARIANT and parses the
     times, so Spark analyses and compiles a few compact steps. The partition id
     is stated again here: it keeps the later quality filter on these columns.
     """
-    parsed = _parsed(lines.select("line"), "line")
+    parsed = _parsed(lines.select("line", *[c for c in keep if c in lines.columns and c != "line"]), "line")
     v = F.col("_v")
     loc = J.field(v, "$.location")
     is_object = J.type_of(loc).startswith("OBJECT")
@@ -204,6 +204,7 @@ def _typed_events(lines: DataFrame, counts: QualityCounts | None) -> DataFrame:
         J.text_of(v, "$.status").alias("status"),
         parse_event_time(J.text_of(v, "$.processed_at")).alias("processed_at"),
         F.spark_partition_id().alias("_barrier"),
+        *keep,
     ]
     if counts is None:
         return parsed.select(*columns)
@@ -240,3 +241,45 @@ def refine(lines: DataFrame, counts: QualityCounts | None = None) -> DataFrame:
     if counts is not None:
         kept = kept.observe(counts.passed, F.count(F.lit(1)).alias("passed"))
     return kept
+
+
+def rejects(lines: DataFrame) -> DataFrame:
+    """What refining ``lines`` (object_key, line) drops, with the first reason that applies.
+
+    A line without metric entries gives one row: ``malformed`` if it is not one JSON object,
+    else ``no_metrics``. Every dropped entry gives one row, whose reason is the column that
+    fails. Blank lines are ignored.
+    """
+    typed = _typed_events(lines.where(F.regexp_like("line", F.lit(r"\S"))), keep=("object_key", "line", "_v"))
+    columns = [c for c in typed.columns if c != "metrics"]
+    entries = typed.select(*columns, F.explode_outer("metrics").alias("metric_name", "metric_value"))
+    reason = (
+        F.when(F.col("_v").isNull(), "malformed")
+        .when(F.col("metric_name").isNull(), "no_metrics")
+        .when(F.col("device_id").isNull(), "device_id")
+        .when(F.col("event_timestamp").isNull(), "event_timestamp")
+        .when(F.col("metric_value").isNull(), "metric_value")
+        .when(~F.coalesce(F.col("latitude").between(-90.0, 90.0), F.lit(False)), "latitude")
+        .when(~F.coalesce(F.col("longitude").between(-180.0, 180.0), F.lit(False)), "longitude")
+    )
+    found = entries.select("object_key", "line", "device_id", "metric_name", reason.alias("reason"), "_barrier")
+    return found.where(F.col("reason").isNotNull() & (F.col("_barrier") >= 0)).drop("_barrier")
+
+
+def late_arrivals(lines: DataFrame) -> DataFrame:
+    """Per arrival and event day: events that arrived more than 24 hours after they happened.
+
+    Only events of which refining keeps a reading count. They arrived at ``processed_at`` if that
+    lies on their arrival day, else at its start, as clients may set that time themselves.
+    """
+    events = _typed_events(lines, keep=PARTITION_COLUMNS)
+    kept = F.size(F.filter(F.map_values("metrics"), lambda x: x.isNotNull()))
+    located = F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
+    day = F.to_date(F.concat_ws("-", *PARTITION_COLUMNS))
+    arrival = F.when(F.to_date("processed_at") == day, F.col("processed_at")).otherwise(day.cast("timestamp"))
+    late = F.col("event_timestamp") < arrival - F.expr("INTERVAL 24 HOURS")
+    return (
+        events.where(F.col("device_id").isNotNull() & located & late & (kept > 0) & (F.col("_barrier") >= 0))
+        .groupBy(day.alias("arrival_date"), F.to_date("event_timestamp").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("late_events"), F.sum(kept).cast("bigint").alias("late_readings"), F.countDistinct("device_id").alias("late_devices"))
+    )

@@ -70,6 +70,16 @@ def refine_quality_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refine_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Everything refining drops, with its file and reason, kept as a quarantine table for repair and replay."""
+    return lake.materialize(refine.rejects(read_table(spark, root, "telemetry_raw")), "refine-quarantine")
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: events more than a day older than their arrival, and the event days they land in."""
+    return refine.late_arrivals(read_table(spark, root, "telemetry_raw"))
+
+
 def raw_table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The raw zone as a typed table over every arrival day."""
     return refine.raw_table_scan(read_table(spark, root, "telemetry_raw"))

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citypulse.operators import analytics, anomalies
+from citypulse.operators import analytics, anomalies, upkeep
 from citypulse.plans.defaults import AS_OF, DAILY_AVERAGE_DAY
 from citypulse.sources.lake import saved_query
 from citypulse.sources.tables import readings
@@ -141,3 +141,18 @@ def district_stats_normalized(spark: SparkSession, root: str, as_of: When = AS_O
 def silent_devices_by_district(spark: SparkSession, root: str, as_of: When = AS_OF, **options) -> DataFrame:
     """Per district, devices that reported in the previous week but not in the last day."""
     return analytics.silent_devices_by_district(readings(spark, root), as_of, **options)
+
+
+def device_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance list: every stretch in which a device reported itself degraded or offline."""
+    return upkeep.device_outages(readings(spark, root))
+
+
+def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings outside their metric's plausible range, per device, day and metric."""
+    return upkeep.out_of_range_readings(readings(spark, root))
+
+
+def traffic_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How closely air quality and noise follow traffic in each district, from hourly means."""
+    return upkeep.traffic_impact(readings(spark, root))
