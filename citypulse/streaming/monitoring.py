@@ -1,8 +1,7 @@
 """Continuous monitoring: period series, log counts, alarms and job alerts.
 
-Each micro-batch is condensed to a few rows a period, which go into a folder of their
-own; a replayed batch overwrites its folder, so a restart neither loses nor repeats a
-point. Values are formed from the rows of all batches. Points may therefore come in any
+Each micro-batch is condensed to a few rows a period and merged into the days it
+touches (``streaming.merged``), so a run costs what has arrived. Points may come in any
 order and however late: one that comes after its period was reported corrects it.
 
 Each job consumes what has arrived and returns the periods that are over at ``until``.
@@ -12,7 +11,6 @@ point. Without it the input has ended, and every period is over.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import reduce
@@ -24,24 +22,11 @@ from pyspark.sql import functions as F
 from citypulse.functions.timecols import floor_to_period, instant, ts_lit
 from citypulse.operators import alarms, monitoring
 from citypulse.sources.lake import materialize
-from citypulse.streaming.runner import batch_folder, per_batch
+from citypulse.streaming.merged import merged_days
 
 SERIES = ["period_start", "source", "metric"]
 
 
-def _condensed(stream: DataFrame, condense: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """Consume what has arrived; the condensed rows of all batches so far, kept under ``folder``."""
-    spark, parts = stream.sparkSession, f"{folder}/parts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        condense(batch).write.mode("overwrite").parquet(batch_folder(parts, batch_id))
-
-    # An empty part, for a stream that has brought nothing yet.
-    handle(spark.createDataFrame([], stream.schema), -1)
-    per_batch(stream, handle, f"{folder}/checkpoint")
-    return spark.read.parquet(parts).drop("batch")
-
-
 def _over(rows: DataFrame, period: int, until: datetime | str | None) -> DataFrame:
     """Rows of periods that have ended at ``until``."""
     if until is None:
@@ -51,8 +36,8 @@ def _over(rows: DataFrame, period: int, until: datetime | str | None) -> DataFra
 
 def metric_sum(stream: DataFrame, folder: str, period: int = 300, until: datetime | str | None = None) -> DataFrame:
     """Per source, metric and period: sum of non-null values."""
-    parts = _condensed(stream, lambda batch: monitoring.metric_sum(batch, period), folder)
-    return _over(parts.groupBy(*SERIES).agg(F.sum("value").alias("value")), period, until)
+    sums = merged_days(stream, lambda batch: monitoring.metric_sum(batch, period), {"value": F.sum}, "period_start", folder)
+    return _over(sums, period, until)
 
 
 def metric_percentile(
@@ -64,21 +49,24 @@ def metric_percentile(
         start = floor_to_period("ts", period * 1_000_000).alias("period_start")
         return batch.where("ts is not null and value is not null").groupBy(start, "source", "metric", "value").count()
 
-    series = Window.partitionBy(*SERIES)
-    ranked = _condensed(stream, counts, folder).select(
-        *SERIES, "value",
-        F.sum("count").over(series.orderBy("value")).alias("reached"),
-        F.ceil(F.lit(Decimal(str(p))) * F.sum("count").over(series)).alias("rank"),
-    )
-    return _over(ranked.where("reached >= rank").groupBy(*SERIES).agg(F.min("value").alias("value")), period, until)
+    def ranked(counted: DataFrame) -> DataFrame:
+        series = Window.partitionBy("day", *SERIES)
+        places = counted.select(
+            "day", *SERIES, "value",
+            F.sum("count").over(series.orderBy("value")).alias("reached"),
+            F.ceil(F.lit(Decimal(str(p))) * F.sum("count").over(series)).alias("rank"),
+        )
+        return places.where("reached >= rank").groupBy("day", *SERIES).agg(F.min("value").alias("value"))
+
+    return _over(merged_days(stream, counts, {"count": F.sum}, "period_start", folder, derive=ranked), period, until)
 
 
 def log_error_counts(
     stream: DataFrame, folder: str, period: int = 300, until: datetime | str | None = None
 ) -> DataFrame:
     """Per function and period: lines containing ERROR."""
-    parts = _condensed(stream, lambda batch: monitoring.log_error_counts(batch, period), folder)
-    return _over(parts.groupBy("period_start", "source").agg(F.sum("value").alias("value")), period, until)
+    counts = merged_days(stream, lambda batch: monitoring.log_error_counts(batch, period), {"value": F.sum}, "period_start", folder)
+    return _over(counts, period, until)
 
 
 def job_failure_alerts(stream: DataFrame, job: str) -> DataFrame:
@@ -87,27 +75,34 @@ def job_failure_alerts(stream: DataFrame, job: str) -> DataFrame:
 
 
 def condense_points(points: DataFrame, rules=alarms.ALL_ALARMS) -> DataFrame:
-    """Fewer data points on which ``rules`` evaluate alike.
+    """Fewer rows from which ``rules`` can be evaluated: ts, source, metric, exact, total, n.
 
     Every metric becomes one sum for each stretch of time that divides all alarm periods;
-    only points of which an alarm needs a percentile stay as they are.
+    points of which an alarm needs a percentile are counted by their ``exact`` value.
     """
     whole = F.lit(False)
     for rule in rules:
         if rule.statistic != "sum":
             whole = whole | (F.col("source").eqNullSafe(rule.source) & F.col("metric").eqNullSafe(rule.metric))
     stretch = reduce(gcd, (rule.period for rule in rules)) * 1_000_000
-    sums = points.where(~whole).groupBy(floor_to_period("ts", stretch).alias("ts"), "source", "metric").agg(
-        F.sum("value").alias("value")
+    exact = F.when(whole, F.col("value")).alias("exact")
+    return points.groupBy(floor_to_period("ts", stretch).alias("ts"), "source", "metric", exact).agg(
+        F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")
     )
-    return sums.unionByName(points.where(whole).select(*sums.columns))
+
+
+def condensed_points(rows: DataFrame) -> DataFrame:
+    """Data points on which alarms evaluate as on those that ``condense_points`` was given."""
+    values = F.when(F.col("exact").isNull(), F.array("total")).otherwise(F.array_repeat("exact", F.col("n").cast("int")))
+    return rows.select("ts", "source", "metric", F.explode(values).alias("value"))
 
 
 def alarm_states(
     stream: DataFrame, folder: str, rules=alarms.ALL_ALARMS, until: datetime | str | None = None
 ) -> DataFrame:
     """State history of ``rules``: alarm, period_start, period_seconds, value, state."""
-    points = _condensed(stream, lambda batch: condense_points(batch, rules), folder)
+    merge = {"total": F.sum, "n": F.sum}
+    points = condensed_points(merged_days(stream, lambda batch: condense_points(batch, rules), merge, "ts", folder))
     span = alarms.data_span(points)
     if until is None or span is None:
         return alarms.evaluate(points, rules, span)

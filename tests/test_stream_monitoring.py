@@ -63,8 +63,9 @@ def test_silent_hour_raises_the_alarm_without_further_points(arrive, tmp_path):
 
 def test_condensed_points_give_the_same_states(spark, small_root):
     points = spark.read.parquet(f"{small_root}/ops_metrics.parquet")
-    condensed = streamed.condense_points(points)
-    assert condensed.count() < points.count()
+    rows = streamed.condense_points(points)
+    assert rows.count() < points.count()
+    condensed = streamed.condensed_points(rows)
     assert normalized(alarms.evaluate(condensed).collect()) == normalized(alarms.evaluate(points).collect())
 
 
@@ -79,3 +80,22 @@ def test_notices_are_sent_once(arrive, tmp_path):
     assert sent(stream, 3) == [(1, "ALARM")]
     later = arrive((3.5, "processor", "invocations", 1.0), (4.5, "api", "requests", 1.0))
     assert sorted(sent(later, 5)) == [(1, "ALARM"), (4, "ALARM")]
+
+
+def test_a_run_writes_only_the_days_it_touches(spark, arrive, tmp_path):
+    """A replayed batch changes nothing, and days without new points keep their files."""
+    folder = tmp_path / "days"
+    files = lambda: {p for p in (folder / "days").rglob("*.parquet") if "day=" in str(p)}
+    totals = lambda df: {(r.period_start.day, r.source): r.value for r in df.collect()}
+    day = 24 * 3600
+    streamed.metric_sum(arrive((1, "api", "requests", 1.0), (30, None, "requests", 2.0)), str(folder), day)
+    before = files()
+    got = totals(streamed.metric_sum(arrive((31, None, "requests", 3.0)), str(folder), day))
+    assert got == {(2, "api"): 1.0, (3, None): 5.0}
+    assert {p for p in before if "day=2026-03-02" in str(p)} <= files() and len(files()) == 2
+    # The second batch is run again, as after a stop before it was marked as done.
+    (last,) = (folder / "checkpoint" / "commits").glob("1")
+    last.unlink()
+    for checksum in (folder / "checkpoint" / "commits").glob(".1.crc"):
+        checksum.unlink()
+    assert totals(streamed.metric_sum(arrive(), str(folder), day)) == got
