@@ -26,11 +26,13 @@ def usable(vector: str):
 
 
 def search_ranges(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, width: int = 256
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, width: int = 256,
+    visited: list[int] | None = None,
 ) -> list[tuple[int, int, int]]:
     """The best ``k`` (query id, id, score) per query; ties go to the smaller id.
 
-    A vector is no match for the query with its own id. Integer scores are exact.
+    A vector is no match for the query with its own id. Integer scores are exact. The numbers
+    of queries that were scored against a range are added to ``visited``.
     """
     # Products in floating point are exact below 2**53 and much faster.
     most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1]
@@ -54,6 +56,8 @@ def search_ranges(
         active, at = active[open_], at[open_]
         if not len(active):
             break
+        if visited is not None:
+            visited.append(len(active))
         for block in np.unique(at):
             rows = active[at == block]
             part = slice(starts[block], starts[block] + width)
@@ -81,7 +85,8 @@ def nearest(
     the query's own. Components x become floor(scale * x). Returns query_id, rank,
     vec_id, score; ties go to the smaller id, and a query with fewer than ``k``
     candidates gets all. Vectors that are null or hold a null or non-finite component
-    take no part, nor do rows without a key; only vectors of a query's length are its candidates. Shards of
+    take no part, nor do rows without a key; only vectors of a query's length are its candidates. A query
+    whose row is repeated asks once, with its smallest vector; repeated candidates each count. Shards of
     about ``shard`` vectors meet batches of about ``batch`` queries in tasks of bounded
     size, and each hands on its best ``k`` only.
     """
@@ -96,7 +101,8 @@ def nearest(
     spread = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     offered = rows.select("*", deal(shards).alias("shard"), F.explode(spread(batches)).alias("batch"), F.lit(False).alias("query"))
-    asking = rows.where("asks").select("*", F.explode(spread(shards)).alias("shard"), deal(batches).alias("batch"), F.lit(True).alias("query"))
+    once = rows.where("asks").groupBy("id").agg(F.min(F.struct("v", "n")).alias("row")).select("id", "row.v", "row.n", F.lit(True).alias("asks"))
+    asking = once.select("*", F.explode(spread(shards)).alias("shard"), deal(batches).alias("batch"), F.lit(True).alias("query"))
     together = ["n", "shard", "batch"]
 
     def search(group: pa.Table) -> pa.Table:

@@ -1,9 +1,10 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from citypulse.llm.vector_search import nearest
+from citypulse.llm.vector_search import nearest, search_ranges
 
 
 def test_equals_brute_force(spark):
@@ -32,3 +33,21 @@ def test_large_components_stay_exact(spark):
 
 def test_no_vectors(spark):
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_a_repeated_query_asks_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)] + [(50, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [2.0, 0.0]), (8, [8.0, 1.0])]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 50).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(1, 8), (2, 8), (3, 7), (4, 6), (5, 5)]
+
+
+def test_blocks_below_the_best_are_skipped():
+    """Made-up clusters: most blocks hold vectors that point away from the query."""
+    draw = np.random.default_rng(1)
+    centres = draw.choice([-200, 200], (16, 32))
+    vectors = np.repeat(centres, 512, axis=0) + draw.integers(-9, 10, (16 * 512, 32))
+    ids, visited = np.arange(len(vectors)), []
+    got = search_ranges(centres[:4], -1 - np.arange(4), vectors, ids, 5, visited=visited)
+    scores = centres[:4] @ vectors.T
+    want = [(-1 - q, int(i), int(scores[q, i])) for q in range(4) for i in np.lexsort((ids, -scores[q]))[:5]]
+    assert got == want and sum(visited) <= 4 * 4  # of 4 * 32 blocks
