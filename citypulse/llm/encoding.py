@@ -56,6 +56,9 @@ class WordEncoder:
         # How normaliser and splitter write a letter, and a space before one, for the model.
         letter = self._written("a")
         self.writing = str.maketrans({c: self._written(c) for c in LETTERS} | {" ": self._written(" a").removesuffix(letter)})
+        # Characters that the normaliser leaves as one letter, of those that are frequent.
+        self.letters = frozenset()
+        self.letters = frozenset(c for c in LETTERS if self._single(c))
         self.capacity = capacity
         self.parts: dict[str, bytes] = {}
         # Parts that begin with a space, under the text after it.
@@ -72,11 +75,13 @@ class WordEncoder:
         Not after characters that the normaliser writes as a letter and a combining
         sign: the splitter joins that sign to the mark.
         """
+        if part.isascii():
+            return BEFORE_MARK.split(part)
         cuts = [m.start() for m in BEFORE_MARK.finditer(part) if self._single(part[m.start() - 1])]
         return [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)], strict=True)]
 
     def _single(self, letter: str) -> bool:
-        if self.tokenizer.normalizer is None or letter.isascii():
+        if self.tokenizer.normalizer is None or letter in self.letters:
             return True
         written = self.tokenizer.normalizer.normalize_str(letter)
         return len(written) == 1 and written.isalnum()
