@@ -5,15 +5,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import logging
+import uuid
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citypulse.functions.timecols import instant
 from citypulse.operators import analytics, anomalies, upkeep
 from citypulse.plans.defaults import AS_OF, DAILY_AVERAGE_DAY
-from citypulse.sources.lake import saved_query
+from citypulse.session import workspace
+from citypulse.sources.lake import publish_file, saved_query
 from citypulse.sources.tables import readings
 
+log = logging.getLogger(__name__)
+
 When = datetime | str
 
 
@@ -156,3 +162,28 @@ def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
 def traffic_impact(spark: SparkSession, root: str) -> DataFrame:
     """How closely air quality and noise follow traffic in each district, from hourly means."""
     return upkeep.traffic_impact(readings(spark, root))
+
+
+SAVED = {
+    "device_summary": analytics.device_summary,
+    "district_heatmap": analytics.district_heatmap,
+    "zscore_year_baseline": anomalies.zscore_year_baseline,
+    "processing_health": analytics.processing_health,
+}
+
+
+def publish_saved_reports(spark: SparkSession, root: str, as_of: When | None = None, results: str | None = None) -> DataFrame:
+    """Run the four saved queries for one time, by default now, and keep each as one CSV file under ``results``.
+
+    Returns query, row_count and results_path. Rows are in the query's order under a header line. Every
+    run has a folder of its own, so files of earlier runs stay. Without ``results``, files go to the shared folder.
+    """
+    as_of = instant(as_of or datetime.now(timezone.utc))
+    run = f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    home = f"{results.rstrip('/')}/{run}" if results else workspace(spark, "results/saved-reports")
+    published = []
+    for name, report in SAVED.items():
+        rows, path = publish_file(report(readings(spark, root), as_of), name, f"{home}/{name}")
+        log.info("%s: %d rows in %s", name, rows, path)
+        published.append((name, rows, path))
+    return spark.createDataFrame(published, "query string, row_count bigint, results_path string")

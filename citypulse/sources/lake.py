@@ -41,28 +41,44 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def export_result(df: DataFrame, path: str) -> str:
-    """Save a query result as headered CSV: one file for a small report, several for a large one."""
+    """Save a query result as headered CSV: one file for a small report, several for a large one.
+
+    A null is an empty field and an empty text is ``""``; quotes in text are doubled and outer spaces kept.
+    """
     (
         df.write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
     return path
 
 
+def run_once(df: DataFrame, name: str) -> DataFrame:
+    """The stored rows of ``df`` with their place in its order as ``_place``."""
+    return materialize(df.withColumn("_place", F.monotonically_increasing_id()), f"{name}-result")
+
+
 def saved_query(df: DataFrame, name: str) -> DataFrame:
     """Run a saved query once, keep it as CSV and return it, both in the query's order.
 
     Each run has its own folder under ``citypulse/results/<name>`` of the shared folder;
     the path is logged.
     """
-    stored = materialize(df.withColumn("_place", F.monotonically_increasing_id()), f"{name}-result")
-    result = stored.orderBy("_place").drop("_place")
+    result = run_once(df, name).orderBy("_place").drop("_place")
     log.info("%s saved in %s", name, export_result(result, workspace(df.sparkSession, f"results/{name}")))
     return result
 
 
+def publish_file(df: DataFrame, name: str, folder: str) -> tuple[int, str]:
+    """Run a query once and keep it in ``folder`` as one CSV file in its order; its rows and the file's path."""
+    stored = run_once(df, name)
+    export_result(stored.coalesce(1).sortWithinPartitions("_place").drop("_place"), folder)
+    found = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder, "part-*.csv")
+    files = found.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).globStatus(found)
+    return stored.count(), files[0].getPath().toString()
+
+
 def write_processed(
     readings: DataFrame, path: str, mode: str = "append", dynamic: bool = False
 ) -> None:
