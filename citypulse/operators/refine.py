@@ -14,6 +14,7 @@ scan and one write with no shuffle besides the writer's clustering.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -146,7 +147,7 @@ class QualityCounts:
             exploded = int(self.exploded.get["exploded_rows"])
             passed = int(self.passed.get["passed"])
             read, without = int(lines["records_read"]), int(lines["events_without_metrics"])
-        except Exception:
+        except (KeyError, Py4JJavaError):  # no metrics were observed
             if self.source is None:
                 raise
             return recount(self.source)
