@@ -1,14 +1,14 @@
 """Monitoring and alerting jobs over ``ops_metrics``, ``function_logs``,
-``job_events`` and ``alert_subscribers`` under ``root``."""
+``job_events`` and ``alert_subscribers`` under ``root``; incidents also count readings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citypulse.operators import alarms, monitoring
+from citypulse.operators import alarms, incidents, monitoring
 from citypulse.plans.defaults import REFINE_JOB
 from citypulse.sources.lake import materialize
-from citypulse.sources.tables import read_table
+from citypulse.sources.tables import read_table, readings
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +102,8 @@ def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "alert_subscribers"),
     )
     return materialize(outbox, "alert-outbox")
+
+
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Post-incident report: alarms that were on together, with the errors, job failures and readings meanwhile."""
+    return incidents.incident_report(alarm_states(spark, root), _logs(spark, root), job_failure_alerts(spark, root), readings(spark, root))

@@ -164,6 +164,16 @@ def traffic_impact(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.traffic_impact(readings(spark, root))
 
 
+def sensor_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration list: how far each sensor reads above or below its neighbours of the same type."""
+    return upkeep.sensor_bias(readings(spark, root))
+
+
+def streetlight_energy(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Kilowatt-hours that the streetlights used per district and day."""
+    return upkeep.streetlight_energy(readings(spark, root), **options)
+
+
 SAVED = {
     "device_summary": analytics.device_summary,
     "district_heatmap": analytics.district_heatmap,
