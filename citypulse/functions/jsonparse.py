@@ -60,15 +60,25 @@ def strict_json(text: Column | str) -> Column:
     ).otherwise(text)
 
 
+def _parse_whole(text: Column) -> Column:
+    """VARIANT of ``text`` if it is one JSON value and nothing else.
+
+    The parser stops after the first value. Put in an array in front of others, text
+    with more behind that value (two events on a line, say) breaks the array or changes its length.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0,0,0]"))) == 4
+    return F.when(alone, F.try_parse_json(text))
+
+
 def parse_object(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
-    Bad or empty text, arrays, scalars, ``null`` and objects with a repeated key
-    all give null.
+    Bad or empty text, arrays, scalars, ``null``, objects with a repeated key and
+    objects with further text behind them all give null.
     """
     text = _guarded(_col(text))
     nonfinite = text.contains("NaN") | text.contains("Infinity")
-    parsed = F.coalesce(F.try_parse_json(text), F.when(nonfinite, F.try_parse_json(strict_json(text))))
+    parsed = F.coalesce(_parse_whole(text), F.when(nonfinite, _parse_whole(strict_json(text))))
     return F.when(text.rlike(r"^\s*\{"), parsed)
 
 

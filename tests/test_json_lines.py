@@ -66,3 +66,10 @@ def test_text_that_begins_with_a_control_character_stays_text(spark):
     replies = ingest.reply(posted).orderBy("request_id").collect()
     assert [r.status_code for r in replies] == [200] * len(bodies)
     assert [r.partition_key for r in replies][:2] == ["\x01a", "\x01\x01NaN"]
+
+
+def test_text_behind_an_object_makes_the_line_malformed(spark):
+    whole = ['{"a": 1}', ' {"a": {"b": [1]}} \t', '{"a": NaN}', "{}"]
+    more = ['{"a": 1} {"a": 1}', '{"a": 1},{"a": 1}', '{"a": 1}}', '{"a": 1}]', '{"a": 1}] {', '{"a": NaN} x', '{"a": 1}, 0', "{}{}", '{"a": 1}"']
+    rows = spark.createDataFrame([(x,) for x in whole + more], "line string")
+    assert {r.line for r in rows.where(J.parse_object("line").isNotNull()).collect()} == set(whole)
