@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.functions.sequence import global_positions
-from citypulse.operators import analytics, ingest, refine
+from citypulse.operators import analytics, discovery, ingest, refine
 from citypulse.plans.defaults import AS_OF
 from citypulse.session import workspace
 from citypulse.sources import lake
@@ -80,6 +80,11 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return refine.late_arrivals(read_table(spark, root, "telemetry_raw"))
 
 
+def discover_raw_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that events of the raw zone hold, with types, frequency and first and last day."""
+    return discovery.discover_fields(read_table(spark, root, "telemetry_raw"))
+
+
 def raw_table_scan(spark: SparkSession, root: str) -> DataFrame:
     """The raw zone as a typed table over every arrival day."""
     return refine.raw_table_scan(read_table(spark, root, "telemetry_raw"))
