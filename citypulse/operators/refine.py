@@ -15,7 +15,7 @@ scan and one write with no shuffle besides the writer's clustering.
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from citypulse.functions import jsonparse as J
@@ -183,7 +183,7 @@ def recount(lines: DataFrame) -> dict[str, int]:
     }
 
 
-def _typed_events(lines: DataFrame, counts: QualityCounts | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_events(lines: DataFrame, counts: QualityCounts | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed reading columns of each line, before metrics are exploded; ``keep`` names columns to pass on.
 
     One projection reads every field out of the parsed VARIANT and parses the
@@ -230,7 +230,7 @@ def refine(lines: DataFrame, counts: QualityCounts | None = None) -> DataFrame:
     """
     if counts is not None:
         counts.source = lines
-    rows = explode_metrics(_typed_events(lines, counts))
+    rows = explode_metrics(typed_events(lines, counts))
     if counts is not None:
         rows = rows.observe(counts.exploded, F.count(F.lit(1)).alias("exploded_rows"))
     # The filter names the barrier column so it stays above the parse.
@@ -244,6 +244,19 @@ def refine(lines: DataFrame, counts: QualityCounts | None = None) -> DataFrame:
     return kept
 
 
+def reject_reason(malformed: Column) -> Column:
+    """Why a metric entry, or a line without any, gives no reading: the first rule it fails, or null."""
+    return (
+        F.when(malformed, "malformed")
+        .when(F.col("metric_name").isNull(), "no_metrics")
+        .when(F.col("device_id").isNull(), "device_id")
+        .when(F.col("event_timestamp").isNull(), "event_timestamp")
+        .when(F.col("metric_value").isNull(), "metric_value")
+        .when(~F.coalesce(F.col("latitude").between(-90.0, 90.0), F.lit(False)), "latitude")
+        .when(~F.coalesce(F.col("longitude").between(-180.0, 180.0), F.lit(False)), "longitude")
+    )
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """What refining ``lines`` (object_key, line) drops, with the first reason that applies.
 
@@ -251,18 +264,10 @@ def rejects(lines: DataFrame) -> DataFrame:
     else ``no_metrics``. Every dropped entry gives one row, whose reason is the column that
     fails. Blank lines are ignored.
     """
-    typed = _typed_events(lines.where(F.regexp_like("line", F.lit(r"\S"))), keep=("object_key", "line", "_v"))
+    typed = typed_events(lines.where(F.regexp_like("line", F.lit(r"\S"))), keep=("object_key", "line", "_v"))
     columns = [c for c in typed.columns if c != "metrics"]
     entries = typed.select(*columns, F.explode_outer("metrics").alias("metric_name", "metric_value"))
-    reason = (
-        F.when(F.col("_v").isNull(), "malformed")
-        .when(F.col("metric_name").isNull(), "no_metrics")
-        .when(F.col("device_id").isNull(), "device_id")
-        .when(F.col("event_timestamp").isNull(), "event_timestamp")
-        .when(F.col("metric_value").isNull(), "metric_value")
-        .when(~F.coalesce(F.col("latitude").between(-90.0, 90.0), F.lit(False)), "latitude")
-        .when(~F.coalesce(F.col("longitude").between(-180.0, 180.0), F.lit(False)), "longitude")
-    )
+    reason = reject_reason(F.col("_v").isNull())
     found = entries.select("object_key", "line", "device_id", "metric_name", reason.alias("reason"), "_barrier")
     return found.where(F.col("reason").isNotNull() & (F.col("_barrier") >= 0)).drop("_barrier")
 
@@ -273,7 +278,7 @@ def late_arrivals(lines: DataFrame) -> DataFrame:
     Only events of which refining keeps a reading count. They arrived at ``processed_at`` if that
     lies on their arrival day, else at its start, as clients may set that time themselves.
     """
-    events = _typed_events(lines, keep=PARTITION_COLUMNS)
+    events = typed_events(lines, keep=PARTITION_COLUMNS)
     kept = F.size(F.filter(F.map_values("metrics"), lambda x: x.isNotNull()))
     located = F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
     day = F.to_date(F.concat_ws("-", *PARTITION_COLUMNS))
