@@ -81,18 +81,20 @@ def fields(header: bytes) -> dict[str, str]:
 
 
 def inflate(stream) -> Iterator[bytes]:
-    """Chunks of a gzip stream of one member or more."""
-    member = zlib.decompressobj(31)
+    """Chunks of a gzip stream of one member or more; a stream that stops within a member is an error."""
+    member, begun = zlib.decompressobj(31), False
     while data := stream.read(CHUNK):
-        while data:
+        # Zeros may fill the space between members.
+        while data := data if begun else data.lstrip(b"\0"):
+            begun = True
             yield member.decompress(data, CHUNK)
             while member.unconsumed_tail:
                 yield member.decompress(member.unconsumed_tail, CHUNK)
             data = member.unused_data
             if member.eof:
-                member = zlib.decompressobj(31)
-                data = data.lstrip(b"\0")
-    yield member.flush()
+                member, begun = zlib.decompressobj(31), False
+    if begun:
+        raise ValueError("an archive ends inside its compressed stream")
 
 
 def records(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:

@@ -3,12 +3,16 @@
 import base64
 import gzip
 import hashlib
+import io
+import zlib
 
 import pytest
 from pyspark.errors import PythonException
 
 from citypulse.llm.warc import inflate, normalise, read_archives, records, write_archives
 
+BLOCK = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+
 
 def sha1(text):
     return base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
@@ -69,8 +73,15 @@ def test_damaged_archive(spark, tmp_path):
 
 
 def test_members_in_one_stream():
-    import io
-
-    block = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    stream = io.BytesIO(gzip.compress(block) + gzip.compress(block * 2))
+    stream = io.BytesIO(gzip.compress(BLOCK) + b"\0" * 3_000_000 + gzip.compress(BLOCK * 2) + b"\0")
     assert [b for _, b in records(inflate(stream))] == [b"hi"] * 3
+
+
+def test_stream_cut_behind_a_whole_record():
+    packer = zlib.compressobj(wbits=31)
+    whole = packer.compress(BLOCK) + packer.flush(zlib.Z_SYNC_FLUSH)
+    rest = packer.compress(BLOCK) + packer.flush()
+    assert len(list(records(inflate(io.BytesIO(whole + rest))))) == 2
+    for cut in (whole, whole + rest[:-1]):  # deliberately cut short
+        with pytest.raises(ValueError, match="ends inside its compressed stream"):
+            list(records(inflate(io.BytesIO(cut))))
