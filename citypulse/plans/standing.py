@@ -12,6 +12,7 @@ from citypulse.plans.defaults import DATABASE
 from citypulse.schemas import PARTITION_COLUMNS, RAW_EVENT, READINGS
 from citypulse.session import use_utc
 from citypulse.sources import lake, partitions
+from citypulse.streaming import recovery
 from citypulse.streaming.refine import refine_incremental
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,17 @@ def refresh_lake(spark: SparkSession, root: str, db: str = DATABASE, home: str |
     return reports[0].unionByName(reports[1])
 
 
+def recover_rejects(spark: SparkSession, root: str, processed: str, home: str | None = None) -> DataFrame:
+    """Repair and replay what refining dropped from new files of the raw folder ``root``, after the refine job has run.
+
+    Recovered readings are added to the files in ``processed``. Progress and outcomes are kept in
+    ``home``, by default beside them in a folder ending in ``_recovery``. Returns the outcomes of all runs: rows
+    with a reason stay lost, the others are the recovered readings.
+    """
+    use_utc(spark)
+    return recovery.recover_rejects(spark, root, processed, home or f"{processed.rstrip('/')}_recovery")
+
+
 def declare_raw_lines(spark: SparkSession, table: str, root: str) -> None:
     """A table of the text lines under ``root/year=/month=/day=``, each as it was written."""
     partitions.declare(spark, table, RAW_LINES, "text", root, r"OPTIONS (lineSep '\n')")
