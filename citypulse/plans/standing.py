@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 RAW_LINES = f"value string, {', '.join(f'{c} string' for c in PARTITION_COLUMNS)}"
 MEGABYTE = 1 << 20
+SHARE = 1_000_000  # readings of a day that a task compares at once
 
 
 def refresh_lake(spark: SparkSession, root: str, db: str = DATABASE, home: str | None = None) -> DataFrame:
@@ -122,13 +123,23 @@ def repair_repeated_readings(spark: SparkSession, root: str, table: str = f"{DAT
     # Adding zero turns -0.0 into 0.0. Checksums are enough to find the days; their rows are compared in full.
     exact = [F.col(c) + 0.0 if dict(readings.dtypes)[c] == "double" else F.col(c) for c in told_by]
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in told_by])
-    copies = readings.groupBy(*PARTITION_COLUMNS, F.xxhash64(*exact, nulls).alias("reading")).count().where("count > 1")
-    todo = partitions.days(copies)
+    by_reading = readings.groupBy(*PARTITION_COLUMNS, F.xxhash64(*exact, nulls).alias("reading")).count()
+    by_day = by_reading.groupBy(*PARTITION_COLUMNS).agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("readings"))
+    shares = lake.materialize(
+        by_day.where("rows > readings").select(*PARTITION_COLUMNS, F.ceil(F.col("rows") / SHARE).alias("shares")), "days-to-repair"
+    )
+    todo = partitions.days(shares)
     removed = spark.createDataFrame([], f"{RAW_LINES.removeprefix('value string, ')}, removed long")
     if todo:
         folder = f"{home or root.rstrip('/') + '_repaired'}/{uuid.uuid4().hex}"
         held = readings.where(partitions.on_days(todo))
-        lake.write_processed(held.groupBy(*told_by).agg(F.min("processed_at").alias("processed_at")), folder)
+        # Rows move once: a task gets a share of a day with all copies of its readings, compares and writes them.
+        # Readings of one event stay side by side, which keeps what is moved and written small.
+        share = F.pmod(F.xxhash64("device_id", "event_timestamp"), F.col("shares")).alias("share")
+        dealt = held.join(F.broadcast(shares), PARTITION_COLUMNS).select(*readings.columns, share)
+        dealt = dealt.repartition(min(int(shares.agg(F.sum("shares")).first()[0]), 100_000), *PARTITION_COLUMNS, "share")
+        once = dealt.groupBy(*told_by, "share").agg(F.min("processed_at").alias("processed_at"))
+        lake.write_processed(once, folder, clustered=True)
         old, new = (df.groupBy(*PARTITION_COLUMNS).count() for df in (held, lake.read_processed(spark, folder)))
         removed = lake.materialize(
             old.join(new.withColumnRenamed("count", "left"), PARTITION_COLUMNS).select(*PARTITION_COLUMNS, (F.col("count") - F.col("left")).alias("removed")),

@@ -113,3 +113,26 @@ def test_repair_touches_only_days_with_copies(spark, tmp_path, db):
     assert Counter(map(tuple, left)) == Counter([("a", None, None, 3), ("b", "", "active", None), ("b", None, "active", 1), ("b", "", None, 1), ("b", "", "Active", 1)])
     assert {f for f in files(spark, f"{db}.r") if "day=02" in f} == clean
     assert standing.repair_repeated_readings(spark, f"{tmp_path}/t", f"{db}.r").count() == 0
+
+
+def test_repair_moves_each_row_once(spark, tmp_path, db, monkeypatch):
+    # Twelve readings of a day, five times each, compared in several shares.
+    given = spark.range(60).selectExpr(
+        "concat('d', id % 4) device_id", "'t' device_type", "1D latitude", "2D longitude", "'North' district",
+        "timestampadd(HOUR, int(id % 3), timestamp'2026-03-01 10:00:00') event_timestamp", "'x' metric_name", "0D metric_value",
+        "'active' status", "timestampadd(MINUTE, int(id), timestamp'2026-03-02 10:00:00') processed_at", "'2026' year", "'03' month", "'01' day",
+    )
+    lake.write_processed(given, f"{tmp_path}/t")
+    write, moves = lake.write_processed, []
+
+    def watched(readings, path, **how):
+        rows = readings if how.get("clustered") else readings.hint("rebalance", "day")
+        moves.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        write(readings, path, **how)
+
+    monkeypatch.setattr(lake, "write_processed", watched)
+    monkeypatch.setattr(standing, "SHARE", 10)
+    assert [tuple(r) for r in standing.repair_repeated_readings(spark, f"{tmp_path}/t", f"{db}.r").collect()] == [("2026", "03", "01", 48)]
+    left = spark.table(f"{db}.r").selectExpr("device_id", "hour(event_timestamp) - 10", "minute(processed_at)").collect()
+    assert sorted(map(tuple, left)) == sorted((f"d{i % 4}", i % 3, i) for i in range(12))
+    assert moves == [1]
