@@ -85,7 +85,7 @@ def pack(
         sequence = TaskContext.get().partitionId() << 33
         for b in batches:
             keys = b.column(0).to_pylist()
-            ids = [encode.encode(t or "") + end for t in b.column(1).to_pylist()]
+            ids = [coded + end for coded in encode.encode_all(b.column(1))]
             rows = [
                 (keys[d], start, n, zlib.crc32(ids[d][4 * start : 4 * (start + n)]), len(ids[d]) // 4, sequence + s, at)
                 for d, start, n, s, at in plan([len(x) // 4 for x in ids], size, linear)

@@ -77,8 +77,8 @@ def write_token_files(
         with new_file(f"{folder}/records", ".rec") as (path, out):
             for b in batches:
                 rows = []
-                for i, t in zip(*(c.to_pylist() for c in b.columns), strict=True):
-                    ids = np.frombuffer(encode.encode(t or "") + end, "<u4")
+                for i, coded in zip(b.column(0).to_pylist(), encode.encode_all(b.column(1)), strict=True):
+                    ids = np.frombuffer(coded + end, "<u4")
                     record = frame(ids, width)
                     out.write(record)
                     rows.append((i, part, before, len(ids), path, offset, len(record)))

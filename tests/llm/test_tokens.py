@@ -4,11 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from citypulse.llm import encoding
 from citypulse.llm.encoding import encoder, load
 from citypulse.llm.packing import pack, plan
 from citypulse.llm.token_files import frame, read_token_files, unframe, write_token_files
@@ -39,6 +41,23 @@ def test_word_by_word_equals_whole_text(path):
     same()
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_texts_encoded_together_equal_each_alone(path, monkeypatch):
+    monkeypatch.setattr(encoding, "AT_ONCE", 40)
+    tokenizer, ours = Tokenizer.from_file(path), encoding.WordEncoder(load(path), capacity=8)
+    pieces = st.sampled_from(["a", "Zé", "word", "'s", "$$", "-", "_", "|", "<|endoftext|>", ".", "\u0301", "1", " ", " ", " ", "\n", "\t", "\x1f", "\u3000"])
+    texts = st.lists(st.none() | st.lists(pieces, max_size=12).map("".join), max_size=6)
+
+    @settings(max_examples=1000, deadline=None)
+    @given(texts)
+    def same(given_texts):
+        want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in given_texts]
+        got = ours.encode_all(pa.array(given_texts, pa.string()))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
+
+    same()
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_every_letter_and_digit_before_a_mark(path):
     tokenizer, ours = Tokenizer.from_file(path), encoder(load(path))
